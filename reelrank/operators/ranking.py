@@ -20,7 +20,10 @@ from reelrank.functions.parsing import truncate_to_long
 from reelrank.functions.scoring import votes_or_zero, weighted_rating
 from reelrank.sources.sinks import materialize
 
-CHART_ORDER = (F.col("weighted_rating").desc_nulls_last(), F.col("row_id").asc())
+
+def chart_order():
+    """Chart order: weighted rating descending (nulls last), ties by row id."""
+    return (F.col("weighted_rating").desc_nulls_last(), F.col("row_id").asc())
 
 
 def exact_threshold(values: Column, quantile: float) -> Column:
@@ -103,18 +106,18 @@ def top_k_per_group(
 
 
 def ranked_chart(qualified: DataFrame) -> DataFrame:
-    return global_rank(qualified, CHART_ORDER)
+    return global_rank(qualified, chart_order())
 
 
 def top_by_tag(qualified: DataFrame, tag: str, k: int = 20) -> DataFrame:
     """The k best qualified rows whose tag list holds exactly ``tag``."""
-    return top_k(qualified.where(F.array_contains("genres", F.lit(tag))), CHART_ORDER, k)
+    return top_k(qualified.where(F.array_contains("genres", F.lit(tag))), chart_order(), k)
 
 
 def tag_charts(qualified: DataFrame, k: int = 20) -> DataFrame:
     """The k best qualified rows of every tag (a row listing a tag twice counts once)."""
     per_tag = qualified.select("*", F.explode(F.array_distinct("genres")).alias("tag"))
-    return top_k_per_group(per_tag, ["tag"], CHART_ORDER, k)
+    return top_k_per_group(per_tag, ["tag"], chart_order(), k)
 
 
 def chart_series(
@@ -125,11 +128,11 @@ def chart_series(
 ) -> DataFrame:
     """Rows behind the chart plots: the overall top and the top of a few tags."""
     cols = ["series", "rank", "row_id", "title", "weighted_rating"]
-    top = top_k(qualified, CHART_ORDER, overall).withColumn("series", F.lit("overall"))
+    top = top_k(qualified, chart_order(), overall).withColumn("series", F.lit("overall"))
     tagged = qualified.select(
         "*", F.explode(F.array_distinct("genres")).alias("series")
     ).where(F.col("series").isin(list(tags)))
-    by_tag = top_k_per_group(tagged, ["series"], CHART_ORDER, per_tag)
+    by_tag = top_k_per_group(tagged, ["series"], chart_order(), per_tag)
     return top.select(*cols).unionByName(by_tag.select(*cols))
 
 

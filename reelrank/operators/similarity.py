@@ -22,8 +22,14 @@ from reelrank.operators.requests import distinct_requests
 # Patterns are Java regular expressions, matched case-insensitively with
 # Unicode case folding and Unicode character classes.
 REGEX_FLAGS = "(?iU)"
-NEIGHBOUR_ORDER = (F.col("score").desc(), F.col("row_id").asc())
-RERANK_ORDER = (F.col("weighted_rating").desc_nulls_last(), F.col("row_id").asc())
+
+
+def neighbour_order():
+    return (F.col("score").desc(), F.col("row_id").asc())
+
+
+def rerank_order():
+    return (F.col("weighted_rating").desc_nulls_last(), F.col("row_id").asc())
 
 
 def flagged_pattern(pattern: Column | str) -> Column:
@@ -172,9 +178,9 @@ def nearest_neighbours(
     )
     if exclude == "seed":
         cand = cand.where(F.col("row_id") != F.col("seed_row_id"))
-        ranked = top_k_per_group(cand, ["seed_row_id"], NEIGHBOUR_ORDER, k, "neighbour_rank")
+        ranked = top_k_per_group(cand, ["seed_row_id"], neighbour_order(), k, "neighbour_rank")
     else:
-        ranked = top_k_per_group(cand, ["seed_row_id"], NEIGHBOUR_ORDER, k + 1, "_pos")
+        ranked = top_k_per_group(cand, ["seed_row_id"], neighbour_order(), k + 1, "_pos")
         ranked = ranked.where(F.col("_pos") >= 2).select(
             "seed_row_id", (F.col("_pos") - 1).alias("neighbour_rank"), "row_id", "score"
         )
@@ -223,7 +229,7 @@ def rerank(
         "seed_row_id", "row_id", "title", "vote_count", t.alias("vote_average"), "year",
         score.alias("weighted_rating"),
     )
-    return top_k_per_group(scored, ["seed_row_id"], RERANK_ORDER, k)
+    return top_k_per_group(scored, ["seed_row_id"], rerank_order(), k)
 
 
 def approximate_neighbours(
@@ -253,6 +259,6 @@ def approximate_neighbours(
         .groupBy("seed_row_id", "row_id")
         .agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
     )
-    return top_k_per_group(exact, ["seed_row_id"], NEIGHBOUR_ORDER, k, "_r").select(
+    return top_k_per_group(exact, ["seed_row_id"], neighbour_order(), k, "_r").select(
         "seed_row_id", "row_id", "score"
     )

@@ -45,13 +45,22 @@ def with_file_positions(scan: DataFrame, name: str = "row_id") -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_index"),
     )
-    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (
-        located.join(F.broadcast(offsets), "_file")
-        .select((F.col("_offset") + F.col("_index")).alias(name), *scan.columns)
+    return number_rows_by_file(located, ["_file"], name).select(name, *scan.columns)
+
+
+def number_rows_by_file(located: DataFrame, file_order: list[str], name: str, base=0) -> DataFrame:
+    """Numbers rows that carry ``_file`` and ``_index`` densely, files in ``file_order``.
+
+    ``base`` (an int or Column) is added to every number.  The per-file
+    counts have one row per file, so the offset table is broadcast.
+    """
+    per_file = located.groupBy(*file_order).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(
+        "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
+    numbered = located.join(F.broadcast(offsets), "_file")
+    return numbered.withColumn(name, F.lit(base) + F.col("_offset") + F.col("_index"))
 
 
 def read_raw_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
