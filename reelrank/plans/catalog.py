@@ -9,7 +9,7 @@ from reelrank.functions.scoring import votes_or_zero
 from reelrank.operators import catalog as cat
 from reelrank.operators import profiling
 from reelrank.operators.ranking import global_rank
-from reelrank.plans.inputs import CatalogInputs
+from reelrank.plans.inputs import CatalogInputs, _sql_decimal, with_catalog
 from reelrank.sources import sinks, tables
 
 
@@ -117,3 +117,85 @@ def approx_vote_threshold(spark: SparkSession, data_dir: str, accuracy: int = 10
     return CatalogInputs(spark, data_dir).catalog.agg(
         F.floor(F.percentile_approx(v, 0.95, accuracy)).cast("long").alias("m_approx")
     )
+
+
+# Reference SQL (DuckDB) of the catalog queries, over the tables as views.
+CATALOG_INGEST_SQL = with_catalog(
+    "SELECT row_id, id, title, genres, overview, tagline, description, year, popularity, "
+    "vote_count, vote_average FROM catalog"
+)
+INVALID_ID_ROWS_SQL = with_catalog(
+    "SELECT k.row_id, r.id AS raw_id, r.title FROM catalog k JOIN raw r USING (row_id) WHERE k.id IS NULL"
+)
+LINK_IDS_SQL = "SELECT DISTINCT tmdbId AS tmdb_id FROM links WHERE tmdbId IS NOT NULL"
+EXPLODE_TAGS_SQL = with_catalog("""
+SELECT row_id, CAST(unnest(range(0, len(genres))) AS INTEGER) AS pos, unnest(genres) AS tag
+FROM catalog WHERE len(genres) > 0
+UNION ALL
+SELECT row_id, CAST(NULL AS INTEGER) AS pos, CAST(NULL AS VARCHAR) AS tag FROM catalog WHERE len(genres) = 0
+""")
+DISTINCT_TAGS_SQL = with_catalog("""
+, occ AS (
+  SELECT row_id, unnest(range(0, len(genres))) AS pos, unnest(genres) AS tag FROM catalog
+),
+firsts AS (SELECT tag, min(struct_pack(row_id := row_id, pos := pos)) AS f FROM occ GROUP BY tag)
+SELECT tag, CAST(row_number() OVER (ORDER BY f.row_id, f.pos) AS INTEGER) AS ordinal,
+       f.row_id AS first_row_id, CAST(f.pos AS INTEGER) AS first_pos
+FROM firsts
+""")
+DUPLICATE_IDS_SQL = with_catalog("""
+, keyed AS (
+  SELECT k.id, r.row_id,
+         (r.id, r.adult, r.belongs_to_collection, r.budget, r.genres, r.homepage, r.imdb_id,
+          r.original_language, r.original_title, r.overview, r.popularity, r.poster_path,
+          r.production_companies, r.production_countries, r.release_date, r.revenue, r.runtime,
+          r.spoken_languages, r.status, r.tagline, r.title, r.video, r.vote_average, r.vote_count) AS whole
+  FROM catalog k JOIN raw r USING (row_id) WHERE k.id IS NOT NULL
+)
+SELECT id, count(*) AS rows, list_sort(list(row_id)) AS row_ids,
+       count(DISTINCT whole) = 1 AS exact_copies
+FROM keyed GROUP BY id HAVING count(*) >= 2
+""")
+PREVIEW_ROWS_SQL = with_catalog("""
+SELECT row_id, id, title, genres, release_date, vote_average, vote_count, popularity, overview, tagline
+FROM raw WHERE row_id < 30
+""")
+RATING_BY_VOTE_COUNT_SQL = with_catalog("""
+SELECT coalesce(vote_count, 0) AS vote_count, avg(vote_average) AS mean_rating
+FROM catalog GROUP BY 1 ORDER BY 1 LIMIT 50
+""")
+VOTE_COUNT_HISTOGRAM_SQL = with_catalog("""
+SELECT coalesce(vote_count, 0) AS vote_count, count(*) AS rows
+FROM catalog GROUP BY 1 ORDER BY 1 LIMIT 100
+""")
+_NUMBERS_SQL = """
+numbers AS (
+  SELECT k.row_id, {budget} AS budget, k.popularity, {revenue} AS revenue, {runtime} AS runtime,
+         k.vote_average, CAST(k.vote_count AS DOUBLE) AS vote_count, CAST(k.year AS DOUBLE) AS year
+  FROM catalog k JOIN raw r USING (row_id)
+),
+long_numbers AS (
+  UNPIVOT numbers ON budget, popularity, revenue, runtime, vote_average, vote_count
+  INTO NAME column_name VALUE value
+)
+"""
+NUMERIC_SUMMARY_SQL = with_catalog(f"""
+, {_NUMBERS_SQL.format(budget=_sql_decimal('r.budget'), revenue=_sql_decimal('r.revenue'), runtime=_sql_decimal('r.runtime')).strip()}
+SELECT c.column_name, count(l.value) AS count, avg(l.value) AS mean, stddev_samp(l.value) AS std,
+       min(l.value) AS min, quantile_cont(l.value, 0.25) AS p25, quantile_cont(l.value, 0.5) AS p50,
+       quantile_cont(l.value, 0.75) AS p75, max(l.value) AS max
+FROM (VALUES ('budget'), ('popularity'), ('revenue'), ('runtime'), ('vote_average'), ('vote_count')) c(column_name)
+LEFT JOIN long_numbers l USING (column_name)
+GROUP BY c.column_name
+""")
+STAGE_COUNTS_SQL = with_catalog("""
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE coalesce(vote_count, 0) > 433) AS over_433,
+       (SELECT count(*) FROM qualified) AS qualified,
+       (SELECT count(*) FROM qualified WHERE list_contains(genres, 'Crime')) AS crime,
+       (SELECT count(*) FROM qualified WHERE list_contains(genres, 'Action')) AS action,
+       (SELECT count(*) FROM qualified WHERE list_contains(genres, 'Romance')) AS romance,
+       count(*) FILTER (WHERE id IS NULL) AS invalid_ids,
+       (SELECT count(*) FROM corpus) AS linked
+FROM catalog
+""")

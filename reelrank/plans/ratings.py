@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from reelrank.operators import ratings as rt
 from reelrank.operators.ranking import prior_values, top_k
-from reelrank.plans.inputs import CatalogInputs
+from reelrank.plans.inputs import CatalogInputs, with_catalog
 from reelrank.sources import sinks, tables
 
 CURRENT_BUCKETS = 64
@@ -110,3 +110,45 @@ def approx_rating_median(spark: SparkSession, data_dir: str, accuracy: int = 100
     return current.groupBy("movieId").agg(
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating")
     )
+
+
+# Reference SQL (DuckDB) of the ratings queries, over the tables as views.
+_CURRENT_SQL = """
+current_ratings AS (
+  SELECT userId, movieId, arg_max(rating, (timestamp, rating)) AS rating, max(timestamp) AS timestamp
+  FROM ratings GROUP BY userId, movieId
+),
+movie_stats AS (
+  SELECT c.movieId, l.tmdbId, count(*) AS rating_count, avg(c.rating) AS mean_rating,
+         min(c.timestamp) AS first_rated, max(c.timestamp) AS last_rated
+  FROM current_ratings c LEFT JOIN links l USING (movieId) GROUP BY c.movieId, l.tmdbId
+)
+"""
+RATINGS_UPSERT_SQL = f"WITH {_CURRENT_SQL.strip()} SELECT userId, movieId, rating, timestamp FROM current_ratings"
+MOVIE_RATING_STATS_SQL = f"WITH {_CURRENT_SQL.strip()} SELECT * FROM movie_stats"
+RATINGS_WEIGHTED_CHART_SQL = f"""WITH {_CURRENT_SQL.strip()},
+priors AS (
+  SELECT CAST(floor(round(quantile_cont(rating_count, 0.95), 9)) AS BIGINT) AS m, avg(mean_rating) AS c
+  FROM movie_stats
+),
+scored AS (
+  SELECT s.movieId, s.tmdbId, s.rating_count, s.mean_rating,
+         s.rating_count / (s.rating_count + p.m) * s.mean_rating + p.m / (s.rating_count + p.m) * p.c
+           AS weighted_rating
+  FROM movie_stats s, priors p WHERE s.rating_count >= p.m
+)
+SELECT CAST(row_number() OVER (ORDER BY weighted_rating DESC, movieId) AS INTEGER) AS rank,
+       movieId, tmdbId, rating_count, mean_rating, weighted_rating
+FROM scored ORDER BY rank LIMIT 250
+"""
+RATINGS_INGEST_SQL = """
+SELECT DISTINCT userId, movieId, rating, timestamp, to_timestamp(timestamp) AS rated_at,
+       CAST(year(to_timestamp(timestamp) AT TIME ZONE 'UTC') AS INTEGER) AS year
+FROM ratings WHERE movieId IN (SELECT movieId FROM links)
+"""
+RATINGS_WITH_TITLES_SQL = with_catalog(f"""
+, {_CURRENT_SQL.strip()}
+SELECT c.userId, c.movieId, c.rating, c.timestamp, k.row_id, k.title
+FROM current_ratings c LEFT JOIN links l USING (movieId)
+LEFT JOIN (SELECT id, row_id, title FROM catalog WHERE id IS NOT NULL) k ON k.id = l.tmdbId
+""")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import unigrams_and_bigrams
 from reelrank.operators import similarity as sim
 from reelrank.operators import tfidf
-from reelrank.plans.inputs import CatalogInputs
+from reelrank.functions.text import english_stop_words
+from reelrank.plans.inputs import CatalogInputs, with_catalog
 from reelrank.sources import sinks, tables
 
 ANSWER_COLUMNS = (
@@ -234,3 +235,48 @@ def approx_cosine_neighbours(spark: SparkSession, data_dir: str, probe_terms: in
     return inp.seeds.select("request_id", "seed_row_id").join(near, "seed_row_id").select(
         "request_id", "row_id", "score"
     )
+
+
+def _stop_list_sql() -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in english_stop_words()) + "]"
+
+
+# Reference SQL (DuckDB) of the corpus and TF-IDF queries, over the tables as views.
+_TEXT_SQL = f"""
+docs AS (
+  SELECT row_id,
+         list_filter(regexp_extract_all(lower(description), '[\\p{{L}}\\p{{Nd}}_]{{2,}}'),
+                     lambda t: NOT list_contains({_stop_list_sql()}, t)) AS tokens
+  FROM corpus
+),
+terms AS (
+  SELECT row_id, unnest(list_concat(tokens,
+           list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1]))) AS term
+  FROM docs
+),
+counts AS (SELECT row_id, term, count(*) AS count FROM terms GROUP BY row_id, term),
+idf AS (
+  SELECT term, count(*) AS df,
+         ln((1 + (SELECT count(*) FROM corpus)) / (1 + count(*))) + 1 AS idf
+  FROM counts GROUP BY term
+),
+raw_weights AS (SELECT c.row_id, c.term, c.count * i.idf AS w FROM counts c JOIN idf i USING (term)),
+weights AS (
+  SELECT row_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY row_id)) AS weight FROM raw_weights
+)
+"""
+RESTRICT_TO_LINKS_SQL = with_catalog(
+    "SELECT row_id, id, title, description, year, vote_count, vote_average FROM corpus"
+)
+DESCRIPTION_TOKENS_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT row_id, tokens FROM docs")
+TERM_COUNTS_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT row_id, term, count FROM counts")
+TERM_IDF_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT term, df, idf FROM idf")
+TFIDF_VECTORS_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT row_id, term, weight FROM weights")
+TFIDF_SHAPE_SQL = with_catalog(
+    f", {_TEXT_SQL.strip()}\nSELECT (SELECT count(*) FROM corpus) AS documents, (SELECT count(*) FROM idf) AS terms"
+)
+COSINE_PAIRS_SQL = with_catalog(f"""
+, {_TEXT_SQL.strip()}
+SELECT a.row_id AS row_a, b.row_id AS row_b, sum(a.weight * b.weight) AS score
+FROM weights a JOIN weights b USING (term) GROUP BY a.row_id, b.row_id
+""")
