@@ -11,7 +11,7 @@ cross join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.parsing import truncate_to_long
@@ -233,19 +233,31 @@ def rerank(
 
 
 def approximate_neighbours(
-    seed_ids: DataFrame, postings: DataFrame, k: int = 30, probe_terms: int = 16
+    seed_ids: DataFrame,
+    postings: DataFrame,
+    term_df: DataFrame,
+    documents: Column,
+    k: int = 30,
+    max_df_fraction: float = 0.2,
+    probe_terms: int = 16,
 ) -> DataFrame:
     """``(seed_row_id, row_id, score)``: up to k positive neighbours per seed, found approximately.
 
-    Candidates are the rows sharing one of the seed's ``probe_terms``
-    heaviest terms (heavy terms are rare ones, so the long postings of common
-    terms are never scanned); each candidate then gets its exact cosine.
+    Candidates are the rows sharing one of the seed's probe terms: every term
+    held by at most ``max_df_fraction`` of the documents, plus the seed's
+    ``probe_terms`` heaviest terms.  The long postings of common terms, which
+    dominate the cost of the exact join, are therefore only read for seeds
+    that have nothing rarer.  Each candidate then gets its exact cosine.
     """
     seed_postings = postings.join(
         seed_ids.select(F.col("seed_row_id").alias("row_id")), "row_id", "left_semi"
     ).select(F.col("row_id").alias("seed_row_id"), "term", F.col("weight").alias("ws"))
-    probes = top_k_per_group(
-        seed_postings, ["seed_row_id"], (F.col("ws").desc(), F.col("term").asc()), probe_terms, "_p"
+    heaviest = Window.partitionBy("seed_row_id").orderBy(F.col("ws").desc(), F.col("term").asc())
+    probes = (
+        seed_postings.join(term_df.select("term", "df"), "term")
+        .withColumn("_p", F.row_number().over(heaviest))
+        .where((F.col("df") <= documents * max_df_fraction) | (F.col("_p") <= probe_terms))
+        .select("seed_row_id", "term")
     )
     candidates = (
         probes.join(postings, "term")

@@ -228,10 +228,15 @@ def similar_for_every_item(
     return sinks.write_parquet(recs.repartition("seed_row_id").sortWithinPartitions("seed_row_id", "rank"), path)
 
 
-def approx_cosine_neighbours(spark: SparkSession, data_dir: str, probe_terms: int = 16) -> DataFrame:
-    """Up to 30 positive neighbours per request from a probe of the seed's heaviest terms."""
+def approx_cosine_neighbours(
+    spark: SparkSession, data_dir: str, max_df_fraction: float = 0.2, probe_terms: int = 16
+) -> DataFrame:
+    """Up to 30 positive neighbours per request, probing only the seed's rarer and heaviest terms."""
     inp = CorpusInputs(spark, data_dir)
-    near = sim.approximate_neighbours(inp.seed_ids, inp.postings, probe_terms=probe_terms)
+    near = sim.approximate_neighbours(
+        inp.seed_ids, inp.postings, inp.idf, tfidf.document_count(inp.corpus_table),
+        max_df_fraction=max_df_fraction, probe_terms=probe_terms,
+    )
     return inp.seeds.select("request_id", "seed_row_id").join(near, "seed_row_id").select(
         "request_id", "row_id", "score"
     )
