@@ -23,6 +23,10 @@ CATALOG_CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # An unquoted empty field is null, a quoted empty field is the empty
+    # string: the parser hands over this marker for the former only.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
