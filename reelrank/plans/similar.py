@@ -50,7 +50,7 @@ class CorpusInputs(CatalogInputs):
 
     @cached_property
     def seeds(self) -> DataFrame:
-        return sim.resolve_seeds(self.title_requests, self.corpus_table)
+        return sinks.materialize(sim.resolve_seeds(self.title_requests, self.corpus_table))
 
     @cached_property
     def seed_ids(self) -> DataFrame:
@@ -122,7 +122,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, lg_k: int = 16) -
 
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine of every ordered pair of corpus rows sharing a term, diagonal included."""
-    return sim.all_pair_scores(CorpusInputs(spark, data_dir).postings)
+    inp = CorpusInputs(spark, data_dir)
+    return sim.all_pair_scores(inp.postings, inp.idf)
 
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +218,7 @@ def similar_for_every_item(
     inp = CorpusInputs(spark, data_dir)
     m, c = inp.prior_values
     seed_ids = inp.corpus_table.select(F.col("row_id").alias("seed_row_id"))
-    pairs = sim.all_pair_scores(inp.postings).select(
+    pairs = sim.all_pair_scores(inp.postings, inp.idf).select(
         F.col("row_a").alias("seed_row_id"), F.col("row_b").alias("row_id"), "score"
     )
     near = sim.nearest_neighbours(seed_ids, pairs, inp.corpus_table)
