@@ -37,9 +37,12 @@ def with_file_positions(scan: DataFrame, name: str = "row_id") -> DataFrame:
     """Adds the 0-based position of each row in file order (files ordered by path).
 
     Uses Parquet's hidden ``_metadata.row_index``, so no rows move: the only
-    extra work is a count per file, one row per input file, broadcast back.
+    extra work is a count per file, one row per input file, broadcast back
+    (skipped for a single file, whose row index is its position).
     ``scan`` must be a plain Parquet scan.
     """
+    if len(scan.inputFiles()) == 1:
+        return scan.select(F.col("_metadata.row_index").alias(name), *scan.columns)
     located = scan.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
