@@ -122,18 +122,22 @@ def seed_scores(seed_ids: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
-def all_pair_scores(postings: DataFrame, term_df: DataFrame | None = None) -> DataFrame:
+def all_pair_scores(postings: DataFrame, skip_single_terms: bool = False) -> DataFrame:
     """``(row_a, row_b, score)`` for every ordered pair of rows sharing a term.
 
     Only pairs with ``row_a < row_b`` are joined and summed; the mirror image
     and the diagonal (each row's squared norm) are added without a second
-    join.  With ``term_df`` (``term, df``), terms held by a single row are
-    left out of the join: they only pair a row with itself, so no
-    off-diagonal score changes, and the join input shrinks to shared terms.
+    join.  With ``skip_single_terms``, terms held by a single row are left
+    out of the join: they only pair a row with itself, so no off-diagonal
+    score changes, and the join input shrinks to shared terms.  The counts
+    come from the postings and share their partitioning by term with the join.
+    The saving is linear in the postings while the join output is quadratic
+    in common terms, so it is off by default.
     """
     shared = postings
-    if term_df is not None:
-        shared = postings.join(term_df.where(F.col("df") >= 2).select("term"), "term", "left_semi")
+    if skip_single_terms:
+        multi = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") >= 2)
+        shared = postings.join(multi.select("term"), "term", "left_semi")
     a = shared.select(F.col("row_id").alias("row_a"), "term", F.col("weight").alias("wa"))
     b = shared.select(F.col("row_id").alias("row_b"), "term", F.col("weight").alias("wb"))
     upper = (

@@ -123,7 +123,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str, lg_k: int = 16) -
 def cosine_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine of every ordered pair of corpus rows sharing a term, diagonal included."""
     inp = CorpusInputs(spark, data_dir)
-    return sim.all_pair_scores(inp.postings, inp.idf)
+    return sim.all_pair_scores(inp.postings)
 
 
 def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +218,7 @@ def similar_for_every_item(
     inp = CorpusInputs(spark, data_dir)
     m, c = inp.prior_values
     seed_ids = inp.corpus_table.select(F.col("row_id").alias("seed_row_id"))
-    pairs = sim.all_pair_scores(inp.postings, inp.idf).select(
+    pairs = sim.all_pair_scores(inp.postings).select(
         F.col("row_a").alias("seed_row_id"), F.col("row_b").alias("row_id"), "score"
     )
     near = sim.nearest_neighbours(seed_ids, pairs, inp.corpus_table)
