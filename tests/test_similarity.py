@@ -147,3 +147,11 @@ def test_approximate_neighbours_recall(spark, real):
         for row, score in rows.items():
             assert score == pytest.approx(_cos(vec[seed], vec[row]), rel=1e-9)
     assert sum(recalls) / len(recalls) >= 0.8
+
+
+def test_skipping_single_terms_keeps_every_score(spark, real):
+    plain = {(r[0], r[1]): r[2] for r in sim.all_pair_scores(real.postings).collect()}
+    pruned = {(r[0], r[1]): r[2] for r in sim.all_pair_scores(real.postings, skip_single_terms=True).collect()}
+    assert plain.keys() == pruned.keys()
+    for key, score in plain.items():
+        assert pruned[key] == pytest.approx(score, rel=1e-12)
