@@ -119,7 +119,7 @@ def approx_vote_threshold(spark: SparkSession, data_dir: str, accuracy: int = 10
     )
 
 
-# Reference SQL (DuckDB) of the catalog queries, over the tables as views.
+# Equivalent SQL (DuckDB) of the catalog queries, over the tables as views.
 CATALOG_INGEST_SQL = with_catalog(
     "SELECT row_id, id, title, genres, overview, tagline, description, year, popularity, "
     "vote_count, vote_average FROM catalog"

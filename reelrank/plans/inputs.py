@@ -59,7 +59,7 @@ def _sql_decimal(column: str) -> str:
     )
 
 
-# Reference SQL (DuckDB) for the cleaned catalog: common table expressions
+# Equivalent SQL (DuckDB) for the cleaned catalog: common table expressions
 # ``raw`` (file position plus text columns) and ``catalog`` (typed columns).
 CATALOG_SQL = f"""
 raw AS (
@@ -118,5 +118,5 @@ corpus AS (
 
 
 def with_catalog(select: str) -> str:
-    """A reference query over the cleaned catalog CTEs."""
+    """An equivalent SQL query over the cleaned catalog CTEs."""
     return f"WITH {CATALOG_SQL.strip()}\n{select.strip()}\n"

@@ -112,7 +112,7 @@ def approx_rating_median(spark: SparkSession, data_dir: str, accuracy: int = 100
     )
 
 
-# Reference SQL (DuckDB) of the ratings queries, over the tables as views.
+# Equivalent SQL (DuckDB) of the ratings queries, over the tables as views.
 _CURRENT_SQL = """
 current_ratings AS (
   SELECT userId, movieId, arg_max(rating, (timestamp, rating)) AS rating, max(timestamp) AS timestamp

@@ -247,7 +247,7 @@ def _stop_list_sql() -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in english_stop_words()) + "]"
 
 
-# Reference SQL (DuckDB) of the corpus and TF-IDF queries, over the tables as views.
+# Equivalent SQL (DuckDB) of the corpus and TF-IDF queries, over the tables as views.
 _TEXT_SQL = f"""
 docs AS (
   SELECT row_id,
