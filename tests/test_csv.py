@@ -9,6 +9,7 @@ from reelrank.sources.tables import CATALOG_COLUMNS
 
 
 def test_catalog_csv_quotes_newlines_and_short_records(spark, out_dir):
+    # Records made up for the test, including a deliberately truncated one.
     header = list(reversed(CATALOG_COLUMNS))
     def record(**values):
         return ",".join(
@@ -34,6 +35,7 @@ def test_catalog_csv_quotes_newlines_and_short_records(spark, out_dir):
 
 
 def test_links_csv_declared_integers(spark, out_dir):
+    # Made-up links, one with a corrupted field.
     path = os.path.join(out_dir, "links.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("movieId,imdbId,tmdbId\n1,114709,862\n2,113497,\n3,x,15602\n")

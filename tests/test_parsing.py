@@ -13,6 +13,7 @@ def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("out")).first()["out"]
 
 
+# The dirty values below are made up for the tests.
 @pytest.mark.parametrize("text,expected", [
     ("[{'id': 1, 'name': \"Kid's\"}]", ["Kid's"]),
     ("[{'id': None, 'name': 'A'}]", ["A"]),
