@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.scoring import votes_or_zero
@@ -43,22 +43,64 @@ def _long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(entries))
 
 
+def exact_quantiles(values: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """``(group, p, quantile)``: exact percentiles by linear interpolation between closest ranks.
+
+    Works from the counts of distinct values: a running count per group (a
+    sorted window, which spills to disk) gives each value its rank range,
+    and the at most two ranks each percentile needs (one small row per group
+    and percentile, broadcast) are looked up by range.  Unlike an in-memory
+    percentile buffer, no task holds a whole column's distinct values in
+    memory.
+    """
+    counts = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_hi", F.sum("_c").over(running)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    sizes = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
+    targets = sizes.select(group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    targets = targets.select(
+        group, "p", (F.col("p") * (F.col("_n") - 1)).alias("_pos")
+    ).select(
+        group, "p", F.floor("_pos").alias("_r0"), F.ceil("_pos").alias("_r1"),
+        (F.col("_pos") - F.floor("_pos")).alias("_frac"),
+    )
+    t = F.broadcast(targets).alias("t")
+    r = ranked.alias("r")
+    on_group = F.col(f"t.{group}") == F.col(f"r.{group}")
+
+    def value_at(rank: str) -> DataFrame:
+        hit = (F.col(f"t.{rank}") >= F.col("r._lo")) & (F.col(f"t.{rank}") < F.col("r._hi"))
+        return t.join(r, on_group & hit).select(
+            F.col(f"t.{group}").alias(group), F.col("t.p").alias("p"), F.col("t._frac").alias("_frac"),
+            F.col(f"r.{value}").alias(rank),
+        )
+
+    low, high = value_at("_r0"), value_at("_r1")
+    both = low.join(high.drop("_frac"), [group, "p"])
+    return both.select(
+        group, "p", (F.col("_r0") + F.col("_frac") * (F.col("_r1") - F.col("_r0"))).alias("quantile")
+    )
+
+
 def numeric_summary(numbers: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column.
 
     Nulls are ignored, not counted as 0.
     """
-    quartiles = F.percentile("value", [0.25, 0.5, 0.75])
-    return _long_form(numbers, columns).groupBy("column_name").agg(
+    long_values = _long_form(numbers, columns)
+    stats = long_values.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quartiles.alias("_q"),
         F.max("value").alias("max"),
-    ).select(
-        "column_name", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+    )
+    q = exact_quantiles(long_values, "column_name", "value", (0.25, 0.5, 0.75)).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(name)
+          for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
+    )
+    return stats.join(q, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
 

@@ -92,3 +92,20 @@ def test_tag_local_chart_counts_repeated_tags_and_truncates(spark):
     assert [r for r in out if r["tag"] == "A"] == []
     b = [r for r in out if r["tag"] == "B"]
     assert len(b) == 1 and b[0]["score"] is None and b[0]["vote_average"] == 5
+
+
+def test_exact_quantiles_match_interpolated_percentiles(spark):
+    import numpy as np
+
+    from reelrank.operators.profiling import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = [("a", float(rnd.randint(0, 30))) for _ in range(500)] + [("b", rnd.random()) for _ in range(77)]
+    rows += [("c", 4.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", (0.25, 0.5, 0.95)).collect()}
+    for g in ("a", "b", "c"):
+        vals = [v for k, v in rows if k == g]
+        for p in (0.25, 0.5, 0.95):
+            assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12)
+    assert not any(k[0] == "d" for k in got)
