@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.functions import parsing as P
 from reelrank.functions.text import english_stop_words, remove_stop_words, unigrams_and_bigrams, word_tokens
