@@ -286,3 +286,7 @@ COSINE_PAIRS_SQL = with_catalog(f"""
 SELECT a.row_id AS row_a, b.row_id AS row_b, sum(a.weight * b.weight) AS score
 FROM weights a JOIN weights b USING (term) GROUP BY a.row_id, b.row_id
 """)
+TITLE_LOOKUP_SQL = with_catalog("""
+, reqs AS (SELECT DISTINCT request_id, pattern FROM title_requests)
+SELECT r.request_id, c.row_id FROM reqs r JOIN corpus c ON r.pattern = c.title
+""")
