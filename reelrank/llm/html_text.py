@@ -44,6 +44,8 @@ AROUND = frozenset(
     "subscribe toolbar widget".split()
 )
 NO_MARK = frozenset("has with no without".split())
+#: A tag that the page's end cuts off.
+CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 #: Share of a page's text that its article container holds at least.
 MOST = 0.9
 
@@ -129,7 +131,7 @@ class PageReader(HTMLParser):
 def read_blocks(html: str | None) -> list[tuple[str, str]]:
     """``(path, text)`` of each block of article-like text, in page order."""
     reader = PageReader()
-    reader.feed(html or "")
+    reader.feed(CUT_TAG.sub("", html or ""))
     reader.close()
     reader.end_block()
     return reader.blocks
