@@ -188,7 +188,8 @@ def _text_at(html: Column, path: Column) -> Column:
 def host_paths(pages: DataFrame) -> DataFrame:
     """``host`` and the ``path`` that most text of its pages votes for; pages without a host have no say."""
     voted = pages.select(host_of(F.col("url")).alias("host"), _votes(F.col("html")).alias("vote"))
-    sums = voted.where("host <> '' and vote.chars > 0").groupBy("host", "vote.path").agg(F.sum("vote.chars").alias("chars"))
+    # Filtering on the votes themselves would have Spark read every page twice.
+    sums = voted.where("host <> ''").groupBy("host", "vote.path").agg(F.sum("vote.chars").alias("chars")).where("chars > 0")
     best = Window.partitionBy("host").orderBy(F.desc("chars"), "path")
     return sums.withColumn("place", F.row_number().over(best)).where("place = 1").select("host", "path")
 
