@@ -18,8 +18,8 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 FULL_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 BARE_YEAR_TEXT = r"^[0-9]{4}$"
 
-# A Python-literal list must start with '[' (leading blanks allowed).
-LIST_TEXT = r"^[ \t]*\["
+# A Python-literal list must start with '[' (leading blanks allowed) and end with ']'.
+LIST_TEXT = r"(?s)^[ \t]*\[.*\]\s*$"
 TAG_RECORDS_SCHEMA = "array<struct<name:string>>"
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -61,11 +61,17 @@ def release_year(c: Column | str) -> Column:
     )
 
 
+def _outside_quotes(c: Column, found: str, replacement: str) -> Column:
+    """Replaces ``found`` wherever it doesn't stand inside a quoted string."""
+    other = r"""[^'"NTF,]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|(?!%s)[NTF,]""" % found
+    return F.regexp_replace(c, rf"(?s)\G((?:{other})*+){found}", "$1" + replacement)
+
+
 def _python_literal_to_json(c: Column) -> Column:
-    """Rewrite the Python-only spellings that JSON lacks: None/True/False and \\xNN."""
-    out = F.regexp_replace(c, r"([:\[,]\s*)None(\s*[,}\]])", "$1null$2")
-    out = F.regexp_replace(out, r"([:\[,]\s*)True(\s*[,}\]])", "$1true$2")
-    out = F.regexp_replace(out, r"([:\[,]\s*)False(\s*[,}\]])", "$1false$2")
+    """Rewrite what Python has and JSON lacks: None/True/False, a comma before a closing bracket and \\xNN."""
+    out = c
+    for found, replacement in ((r"None\b", "null"), (r"True\b", "true"), (r"False\b", "false"), (r",(?=\s*[\]}])", "")):
+        out = _outside_quotes(out, found, replacement)
     return F.regexp_replace(out, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
 
 

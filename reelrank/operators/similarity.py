@@ -23,6 +23,8 @@ from reelrank.operators.requests import distinct_requests
 # Unicode case folding and Unicode character classes.
 REGEX_FLAGS = "(?iU)"
 
+TERM_BLOCK_ROWS = 10_000
+
 
 def neighbour_order():
     return (F.col("score").desc(), F.col("row_id").asc())
@@ -106,6 +108,18 @@ def title_lookup(requests: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
+def _meet_on_term(left: DataFrame, postings: DataFrame) -> DataFrame:
+    """Joins ``left`` (with ``term`` and ``df``) to the postings of the same term.
+
+    The rows of a common term are dealt into blocks of about ``TERM_BLOCK_ROWS`` by a hash of the row id, and
+    ``left`` is copied to each, so no task gets all rows of a term that most descriptions hold.
+    """
+    blocks = F.ceil(F.col("df") / TERM_BLOCK_ROWS)
+    placed = postings.select("row_id", "term", "weight", F.pmod(F.xxhash64("row_id"), blocks).alias("_block"))
+    copied = left.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).drop("df")
+    return copied.join(placed, ["term", "_block"])
+
+
 def seed_scores(seed_ids: DataFrame, postings: DataFrame) -> DataFrame:
     """``(seed_row_id, row_id, score)`` for every row sharing a term with a seed.
 
@@ -114,43 +128,37 @@ def seed_scores(seed_ids: DataFrame, postings: DataFrame) -> DataFrame:
     """
     seed_postings = postings.join(
         seed_ids.select(F.col("seed_row_id").alias("row_id")), "row_id", "left_semi"
-    ).select(F.col("row_id").alias("seed_row_id"), "term", F.col("weight").alias("ws"))
+    ).select(F.col("row_id").alias("seed_row_id"), "term", F.col("weight").alias("ws"), "df")
     return (
-        seed_postings.join(postings, "term")
+        _meet_on_term(seed_postings, postings)
         .groupBy("seed_row_id", "row_id")
         .agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
     )
 
 
-def all_pair_scores(postings: DataFrame, skip_single_terms: bool = False) -> DataFrame:
+def all_pair_scores(postings: DataFrame) -> DataFrame:
     """``(row_a, row_b, score)`` for every ordered pair of rows sharing a term.
 
-    Only pairs with ``row_a < row_b`` are joined and summed; the mirror image
-    and the diagonal (each row's squared norm) are added without a second
-    join.  With ``skip_single_terms``, terms held by a single row are left
-    out of the join: they only pair a row with itself, so no off-diagonal
-    score changes, and the join input shrinks to shared terms.  The counts
-    come from the postings and share their partitioning by term with the join.
-    The saving is linear in the postings while the join output is quadratic
-    in common terms, so it is off by default.
+    Only pairs with ``row_a < row_b`` are joined and summed, and each sum gives
+    both directions.  Terms of a single row join nothing.  The
+    diagonal, each row's squared length, needs no join.
     """
-    shared = postings
-    if skip_single_terms:
-        multi = postings.groupBy("term").agg(F.count(F.lit(1)).alias("_df")).where(F.col("_df") >= 2)
-        shared = postings.join(multi.select("term"), "term", "left_semi")
-    a = shared.select(F.col("row_id").alias("row_a"), "term", F.col("weight").alias("wa"))
-    b = shared.select(F.col("row_id").alias("row_b"), "term", F.col("weight").alias("wb"))
+    shared = postings.where("df >= 2")
+    a = shared.select(F.col("row_id").alias("row_a"), "term", F.col("weight").alias("wa"), "df")
     upper = (
-        a.join(b, "term")
-        .where(F.col("row_a") < F.col("row_b"))
-        .groupBy("row_a", "row_b")
-        .agg(F.sum(F.col("wa") * F.col("wb")).alias("score"))
+        _meet_on_term(a, shared)
+        .where(F.col("row_a") < F.col("row_id"))
+        .groupBy("row_a", "row_id")
+        .agg(F.sum(F.col("wa") * F.col("weight")).alias("score"))
+    )
+    directions = F.array(
+        F.struct("row_a", F.col("row_id").alias("row_b")), F.struct(F.col("row_id").alias("row_a"), F.col("row_a").alias("row_b"))
     )
-    lower = upper.select(F.col("row_b").alias("row_a"), F.col("row_a").alias("row_b"), "score")
+    both = upper.select(F.explode(directions).alias("pair"), "score").select("pair.*", "score")
     diagonal = postings.groupBy(F.col("row_id").alias("row_a")).agg(
         F.sum(F.col("weight") * F.col("weight")).alias("score")
     ).select("row_a", F.col("row_a").alias("row_b"), "score")
-    return upper.unionByName(lower).unionByName(diagonal)
+    return both.unionByName(diagonal)
 
 
 def _padding(seed_ids: DataFrame, corpus: DataFrame, n: int) -> DataFrame:
@@ -181,10 +189,10 @@ def nearest_neighbours(
     """
     if exclude not in ("first", "seed"):
         raise ValueError("exclude must be 'first' or 'seed'")
-    pad = _padding(seed_ids, corpus, k + 1)
-    pad = pad.join(scores.select("seed_row_id", "row_id"), ["seed_row_id", "row_id"], "left_anti")
-    cand = scores.unionByName(pad).select(
-        "seed_row_id", "row_id", F.round("score", 9).alias("score")
+    # A padded row that has a score as well keeps it: scores are positive.
+    cand = (
+        scores.unionByName(_padding(seed_ids, corpus, k + 1))
+        .groupBy("seed_row_id", "row_id").agg(F.round(F.max("score"), 9).alias("score"))
     )
     if exclude == "seed":
         cand = cand.where(F.col("row_id") != F.col("seed_row_id"))
@@ -202,12 +210,15 @@ def with_attributes(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
     return neighbours.join(attrs, "row_id")
 
 
-def neighbour_priors(neighbours: DataFrame, quantile: float = 0.6) -> DataFrame:
-    """Per seed: 60th percentile of neighbour votes, mean of truncated ratings."""
-    return neighbours.groupBy("seed_row_id").agg(
-        F.percentile("vote_count", quantile).alias("m_local"),
-        F.avg(truncate_to_long("vote_average")).alias("c_local"),
-    )
+def local_priors(quantile: float = 0.6) -> tuple[Column, Column]:
+    """Aggregates over a seed's neighbours: 60th percentile of votes, mean of truncated ratings."""
+    return F.percentile("vote_count", quantile), F.avg(truncate_to_long("vote_average"))
+
+
+def neighbour_priors(neighbours: DataFrame) -> DataFrame:
+    """``m_local`` and ``c_local``, the local priors of each seed."""
+    votes, ratings = local_priors()
+    return neighbours.groupBy("seed_row_id").agg(votes.alias("m_local"), ratings.alias("c_local"))
 
 
 def rerank(
@@ -225,8 +236,9 @@ def rerank(
     """
     if priors not in ("global", "local"):
         raise ValueError("priors must be 'global' or 'local'")
-    local = neighbour_priors(neighbours)
-    kept = neighbours.join(local, "seed_row_id").where(
+    own = Window.partitionBy("seed_row_id")
+    votes, ratings = local_priors()
+    kept = neighbours.withColumns({"m_local": votes.over(own), "c_local": ratings.over(own)}).where(
         (F.col("vote_count") >= F.col("m_local")) & F.col("vote_average").isNotNull()
     )
     t = truncate_to_long("vote_average")
@@ -243,41 +255,29 @@ def rerank(
 
 
 def approximate_neighbours(
-    seed_ids: DataFrame,
-    postings: DataFrame,
-    term_df: DataFrame,
-    documents: Column,
-    k: int = 30,
-    max_df_fraction: float = 0.2,
-    probe_terms: int = 16,
+    seed_ids: DataFrame, postings: DataFrame, k: int = 30, mass: float = 0.95, candidates: int = 60
 ) -> DataFrame:
     """``(seed_row_id, row_id, score)``: up to k positive neighbours per seed, found approximately.
 
-    Candidates are the rows sharing one of the seed's probe terms: every term
-    held by at most ``max_df_fraction`` of the documents, plus the seed's
-    ``probe_terms`` heaviest terms.  The long postings of common terms, which
-    dominate the cost of the exact join, are therefore only read for seeds
-    that have nothing rarer.  Each candidate then gets its exact cosine.
+    A seed first meets other rows only on its heaviest terms, those that make up the part ``mass`` of its
+    squared length.  By Cauchy's inequality what is left out can add ``sqrt(1 - mass)`` to a cosine at
+    most, and common terms, whose postings are longest, weigh least.  The best ``candidates`` by these
+    partial sums then get their exact cosine.
     """
     seed_postings = postings.join(
         seed_ids.select(F.col("seed_row_id").alias("row_id")), "row_id", "left_semi"
-    ).select(F.col("row_id").alias("seed_row_id"), "term", F.col("weight").alias("ws"))
-    heaviest = Window.partitionBy("seed_row_id").orderBy(F.col("ws").desc(), F.col("term").asc())
-    probes = (
-        seed_postings.join(term_df.select("term", "df"), "term")
-        .withColumn("_p", F.row_number().over(heaviest))
-        .where((F.col("df") <= documents * max_df_fraction) | (F.col("_p") <= probe_terms))
-        .select("seed_row_id", "term")
-    )
-    candidates = (
-        probes.join(postings, "term")
+    ).select(F.col("row_id").alias("seed_row_id"), "term", F.col("weight").alias("ws"), "df")
+    heavier = Window.partitionBy("seed_row_id").orderBy(F.col("ws").desc(), "term").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("ws") * F.col("ws")).over(heavier), F.lit(0.0))
+    partial = (
+        _meet_on_term(seed_postings.withColumn("_before", before).where(F.col("_before") < mass).drop("_before"), postings)
         .where(F.col("row_id") != F.col("seed_row_id"))
-        .select("seed_row_id", "row_id")
-        .distinct()
+        .groupBy("seed_row_id", "row_id").agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
     )
+    best = top_k_per_group(partial, ["seed_row_id"], neighbour_order(), candidates, "_r").select("seed_row_id", "row_id")
     exact = (
-        candidates.join(seed_postings, "seed_row_id")
-        .join(postings, ["row_id", "term"])
+        best.join(postings.select("row_id", "term", "weight"), "row_id")
+        .join(seed_postings, ["seed_row_id", "term"])
         .groupBy("seed_row_id", "row_id")
         .agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
     )

@@ -47,12 +47,15 @@ def term_idf(counts: DataFrame, documents: Column) -> DataFrame:
 
 
 def tfidf_vectors(counts: DataFrame, idf: DataFrame) -> DataFrame:
-    """``(row_id, term, weight)``: count * idf scaled to unit length per row."""
-    raw = counts.join(idf.select("term", "idf"), "term").select(
-        "row_id", "term", (F.col("count") * F.col("idf")).alias("w")
+    """``(row_id, term, weight, df)``: count * idf scaled to unit length per row.
+
+    The term's document frequency ``df`` tells joins on the term how many rows to expect.
+    """
+    raw = counts.join(idf.select("term", "df", "idf"), "term").select(
+        "row_id", "term", (F.col("count") * F.col("idf")).alias("w"), "df"
     )
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("row_id")))
-    return raw.select("row_id", "term", (F.col("w") / norm).alias("weight"))
+    return raw.select("row_id", "term", (F.col("w") / norm).alias("weight"), "df")
 
 
 def corpus_postings(corpus: DataFrame, stop_words: Iterable[str] | None = None) -> DataFrame:

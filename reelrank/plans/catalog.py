@@ -84,6 +84,11 @@ def rating_by_vote_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rating_by_vote_count(CatalogInputs(spark, data_dir).catalog)
 
 
+def vote_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row's position and vote count, null votes as 0: the line plot's data."""
+    return CatalogInputs(spark, data_dir).catalog.select("row_id", F.coalesce("vote_count", F.lit(0).cast("long")).alias("vote_count"))
+
+
 def vote_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows for each of the 100 smallest vote counts."""
     return profiling.vote_count_histogram(CatalogInputs(spark, data_dir).catalog)

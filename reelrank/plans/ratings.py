@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from reelrank.operators import ratings as rt
 from reelrank.operators.ranking import prior_values, top_k
 from reelrank.plans.inputs import CatalogInputs, with_catalog
 from reelrank.sources import sinks, tables
 
-CURRENT_BUCKETS = 64
-
 
 def ratings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicates ratings, quarantines unknown movies, adds event time, writes by year.
@@ -21,45 +18,37 @@ def ratings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     columns of ratings whose movie is not in the cross-reference); a rerun
     into the same folder replaces both.  Returns the written ratings.
     """
-    ratings = rt.distinct_ratings(tables.read_ratings(spark, data_dir))
+    ratings = tables.read_ratings(spark, data_dir)
     known = tables.read_links(spark, data_dir).select("movieId")
     path = sinks.output_dir(spark, "ratings_ingest", out_dir)
-    sinks.write_parquet(ratings.join(known, "movieId", "left_anti").select(*rt.RATING_COLUMNS), f"{path}/quarantine")
-    valid = rt.with_event_time(ratings.join(known, "movieId", "left_semi"))
-    written = sinks.write_parquet(valid.repartition("year"), f"{path}/ratings", partition_by=["year"])
+    unknown = rt.distinct_ratings(ratings.join(known, "movieId", "left_anti"))
+    sinks.write_parquet(unknown.select(*rt.RATING_COLUMNS), f"{path}/quarantine")
+    valid = rt.with_event_time(rt.distinct_ratings(ratings.join(known, "movieId", "left_semi")))
+    written = sinks.write_parquet(valid.hint("rebalance", "year"), f"{path}/ratings", partition_by=["year"])
     return written.select("userId", "movieId", "rating", "timestamp", "rated_at", "year")
 
 
-def bucket_of(user: str = "userId", movie: str = "movieId", buckets: int = CURRENT_BUCKETS):
-    return F.pmod(F.xxhash64(user, movie), F.lit(buckets)).cast("int")
-
+def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-ratings table: of all stored changes to a (user, movie) pair, the latest."""
+    return rt.current_ratings(spark.read.schema(tables.RATINGS_SCHEMA).parquet(table_path))
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
-
-def merge_current_ratings(
-    spark: SparkSession, updates: DataFrame, table_path: str, buckets: int = CURRENT_BUCKETS
-) -> DataFrame:
+def merge_current_ratings(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Upserts rating rows into the current-ratings table at ``table_path``.
 
-    The table is partitioned by a hash bucket of (user, movie).  Only the
-    buckets that the updates touch are read, merged (greatest timestamp,
-    then greatest rating) and replaced, so a merge costs the touched buckets,
-    not the whole table.  Merging the same rows twice changes nothing.
+    The table stores changes and is merged when read.  A merge only adds
+    files, so its cost is that of the updates, any number of tasks can write, and a
+    crash in the middle loses nothing that was stored.  Merging the same rows again
+    changes nothing.  ``compact_current_ratings`` shortens a long history.
     """
-    fresh = rt.current_ratings(updates.select(*rt.RATING_COLUMNS))
-    existing = _read_if_present(spark, table_path)
-    if existing is not None:
-        touched = fresh.select(bucket_of().alias("bucket")).distinct()
-        old = existing.join(touched, "bucket", "left_semi").select(*rt.RATING_COLUMNS)
-        fresh = rt.current_ratings(old.unionByName(fresh))
-    merged = sinks.materialize(fresh.withColumn("bucket", bucket_of(buckets=buckets)))
-    sinks.write_parquet(merged.repartition("bucket"), table_path, partition_by=["bucket"], dynamic=True)
-    return spark.read.parquet(table_path).select(*rt.RATING_COLUMNS)
+    rt.current_ratings(updates.select(*rt.RATING_COLUMNS)).write.mode("append").parquet(table_path)
+    return read_current_ratings(spark, table_path)
+
+
+def compact_current_ratings(spark: SparkSession, table_path: str, new_path: str) -> DataFrame:
+    """Writes the merged table to a new folder, to be used instead of the old one from then on."""
+    read_current_ratings(spark, table_path).write.parquet(new_path)
+    return read_current_ratings(spark, new_path)
 
 
 def ratings_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,8 +80,8 @@ def ratings_with_titles(spark: SparkSession, data_dir: str, salts: int = 8) -> D
     titles = CatalogInputs(spark, data_dir).catalog.where(F.col("id").isNotNull()).select(
         F.col("id").alias("_id"), "row_id", "title"
     )
-    linked = current.join(links, "movieId", "left")
-    joined = rt.salted_left_join(linked, titles, "tmdbId", "_id", ["userId", "movieId"], salts)
+    named = links.join(titles, F.col("tmdbId") == F.col("_id")).select(F.col("movieId").alias("_movie"), "row_id", "title")
+    joined = rt.salted_left_join(current, named, "movieId", "_movie", ["userId", "movieId"], salts)
     return joined.select("userId", "movieId", "rating", "timestamp", "row_id", "title")
 
 

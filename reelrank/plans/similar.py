@@ -94,7 +94,7 @@ def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the unit-length TF-IDF postings once, clustered by row, and reads them back."""
     inp = CatalogInputs(spark, data_dir)
-    postings = tfidf.corpus_postings(inp.corpus)
+    postings = tfidf.corpus_postings(inp.corpus).select("row_id", "term", "weight")
     path = sinks.output_dir(spark, "tfidf_vectors", out_dir)
     return sinks.write_parquet(postings.repartition("row_id").sortWithinPartitions("row_id", "term"), path)
 
@@ -229,15 +229,10 @@ def similar_for_every_item(
     return sinks.write_parquet(recs.repartition("seed_row_id").sortWithinPartitions("seed_row_id", "rank"), path)
 
 
-def approx_cosine_neighbours(
-    spark: SparkSession, data_dir: str, max_df_fraction: float = 0.2, probe_terms: int = 16
-) -> DataFrame:
-    """Up to 30 positive neighbours per request, probing only the seed's rarer and heaviest terms."""
+def approx_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 30 positive neighbours per request, looked for on the seed's heaviest terms."""
     inp = CorpusInputs(spark, data_dir)
-    near = sim.approximate_neighbours(
-        inp.seed_ids, inp.postings, inp.idf, tfidf.document_count(inp.corpus_table),
-        max_df_fraction=max_df_fraction, probe_terms=probe_terms,
-    )
+    near = sim.approximate_neighbours(inp.seed_ids, inp.postings)
     return inp.seeds.select("request_id", "seed_row_id").join(near, "seed_row_id").select(
         "request_id", "row_id", "score"
     )

@@ -37,12 +37,9 @@ def with_file_positions(scan: DataFrame, name: str = "row_id") -> DataFrame:
     """Adds the 0-based position of each row in file order (files ordered by path).
 
     Uses Parquet's hidden ``_metadata.row_index``, so no rows move: the only
-    extra work is a count per file, one row per input file, broadcast back
-    (skipped for a single file, whose row index is its position).
+    extra work is a count per file, one row per input file, broadcast back.
     ``scan`` must be a plain Parquet scan.
     """
-    if len(scan.inputFiles()) == 1:
-        return scan.select(F.col("_metadata.row_index").alias(name), *scan.columns)
     located = scan.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
@@ -97,14 +94,14 @@ def read_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_requests").select("request_id", "pattern", "requested_at")
 
 
-def stream_source_options(data_dir: str, name: str) -> tuple[str, dict[str, str]]:
+def stream_source_options(spark: SparkSession, data_dir: str, name: str) -> tuple[str, dict[str, str]]:
     """Folder and options that make a file stream read exactly one table.
 
     A table stored as a single file is streamed from its folder with a glob
     filter on its name; a table stored as a folder is streamed as is.
     """
     path = table_path(data_dir, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
+    stored = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if stored.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(stored).isFile():
         return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
     return path, {}

@@ -14,6 +14,12 @@ def one(spark, expr, value, schema="v string"):
 
 # The dirty values below are made up for the tests.
 @pytest.mark.parametrize("text,expected", [
+    ("[{'id': 1, 'name': 'Yes, None, Maybe'}]", ["Yes, None, Maybe"]),
+    ("[{'id': 1, 'name': 'A'},]", ["A"]),
+    ("[{'name': 'A', 'x': [None, None]}]", ["A"]),
+    ("[{'id': 1, 'name': 'A'}] trailing", []),
+    ("[{'id': None, 'name': \"It's True, a\\\\b\"}, {'name': 'None'}]", ["It's True, a\\b", "None"]),
+    ("[" + ", ".join(["{'id': 1, 'name': 'Drama, None', 'on': True}"] * 3000) + "]", ["Drama, None"] * 3000),
     ("[{'id': 1, 'name': \"Kid's\"}]", ["Kid's"]),
     ("[{'id': None, 'name': 'A'}]", ["A"]),
     ("[{'id': 18, 'name': 'Drama'}, {'id': 80, 'name': 'Crime'}, {'id': 18, 'name': 'Drama'}]", ["Drama", "Crime", "Drama"]),

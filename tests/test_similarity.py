@@ -130,9 +130,7 @@ def test_case_is_ignored_by_unicode_rules(spark):
 
 def test_approximate_neighbours_recall(spark, real):
     exact = real.neighbours(exclude="seed").where(F.col("score") > 0).collect()
-    approx = sim.approximate_neighbours(
-        real.seed_ids, real.postings, real.idf, tfidf.document_count(real.corpus_table)
-    ).collect()
+    approx = sim.approximate_neighbours(real.seed_ids, real.postings).collect()
     want, have = defaultdict(set), defaultdict(dict)
     for r in exact:
         want[r["seed_row_id"]].add(r["row_id"])
@@ -149,9 +147,40 @@ def test_approximate_neighbours_recall(spark, real):
     assert sum(recalls) / len(recalls) >= 0.8
 
 
-def test_skipping_single_terms_keeps_every_score(spark, real):
-    plain = {(r[0], r[1]): r[2] for r in sim.all_pair_scores(real.postings).collect()}
-    pruned = {(r[0], r[1]): r[2] for r in sim.all_pair_scores(real.postings, skip_single_terms=True).collect()}
-    assert plain.keys() == pruned.keys()
-    for key, score in plain.items():
-        assert pruned[key] == pytest.approx(score, rel=1e-12)
+@pytest.mark.parametrize("block_rows", [3, 10_000])
+def test_all_pairs_match_brute_force_however_terms_are_split(spark, real, monkeypatch, block_rows):
+    monkeypatch.setattr(sim, "TERM_BLOCK_ROWS", block_rows)
+    vec = _dense(real.postings.collect())
+    expected = {(a, b): s for a in vec for b in vec if (s := _cos(vec[a], vec[b])) > 0}
+    found = {(r["row_a"], r["row_b"]): r["score"] for r in sim.all_pair_scores(real.postings).collect()}
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("priors", ["global", "local"])
+def test_answers_match_plain_calculation(spark, real, priors):
+    """Neighbours with enough votes, ordered by the weighted rating of truncated ratings."""
+    m, c = real.priors.first()
+    near = defaultdict(list)
+    for r in real.neighbours().collect():
+        near[r["seed_row_id"]].append(r)
+    expected = set()
+    for request in real.seeds.collect():
+        rows = near[request["seed_row_id"]]
+        votes = sorted(r["vote_count"] for r in rows if r["vote_count"] is not None)
+        at = 0.6 * (len(votes) - 1)
+        low = votes[int(at)] + (at - int(at)) * (votes[min(int(at) + 1, len(votes) - 1)] - votes[int(at)])
+        rated = [int(r["vote_average"]) for r in rows if r["vote_average"] is not None]
+        prior_m, prior_c = (m, c) if priors == "global" else (low, sum(rated) / len(rated))
+        scored = []
+        for r in rows:
+            if r["vote_average"] is not None and (v := r["vote_count"]) >= low:
+                score = v / (v + prior_m) * int(r["vote_average"]) + prior_m / (v + prior_m) * prior_c if v + prior_m else None
+                scored.append((-score, r["row_id"]))
+        expected |= {(request["request_id"], i + 1, row) for i, (_, row) in enumerate(sorted(scored)[:10])}
+    assert {(r["request_id"], r["rank"], r["row_id"]) for r in real.answers(priors=priors).collect()} == expected
+
+
+def test_scores_are_joined_once(spark, real):
+    """The plan of a similar-title answer meets the postings of a term in one join only."""
+    plan = real.answers()._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Join Inner, .*_block", plan)) == 1
