@@ -94,12 +94,13 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
     """Ids carried by two or more rows, their row ids, and whether they are exact copies.
 
     Exactness compares the least and greatest raw row of the id, which is
-    null-safe and aggregates map-side.
+    null-safe and aggregates map-side.  Only rows of repeated ids are compared.
     """
+    known = raw.withColumn("_id", P.parse_id("id")).where(F.col("_id").isNotNull())
+    repeated = known.groupBy("_id").agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2").select("_id")
     raw_row = F.struct(*[F.col(f"`{c}`") for c in CATALOG_COLUMNS])
     return (
-        raw.select("row_id", P.parse_id("id").alias("id"), raw_row.alias("_raw"))
-        .where(F.col("id").isNotNull())
+        known.join(repeated, "_id", "left_semi").select("row_id", F.col("_id").alias("id"), raw_row.alias("_raw"))
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -107,6 +108,5 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
             F.min("_raw").alias("_lo"),
             F.max("_raw").alias("_hi"),
         )
-        .where(F.col("rows") >= 2)
         .select("id", "rows", "row_ids", F.col("_lo").eqNullSafe(F.col("_hi")).alias("exact_copies"))
     )

@@ -7,7 +7,7 @@ reshaped to long form with ``inline``; nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,10 +107,10 @@ def numeric_summary(numbers: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS
 def numeric_correlations(numbers: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both exist.
 
-    One pass computes the co-moments of all pairs; a pair with fewer than two
+    One pass computes the co-moments of all pairs, each once for both orders; a pair with fewer than two
     rows or a constant side gets null.
     """
-    pairs = list(product(columns, columns))
+    pairs = list(combinations_with_replacement(columns, 2))
     aggs = []
     for i, (a, b) in enumerate(pairs):
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
@@ -124,7 +124,7 @@ def numeric_correlations(numbers: DataFrame, columns: Sequence[str] = CORRELATIO
             F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
             F.col(f"_n{i}").alias("pairs"), F.col(f"_r{i}").alias("correlation"),
         )
-        for i, (a, b) in enumerate(pairs)
+        for i, pair in enumerate(pairs) for a, b in dict.fromkeys((pair, pair[::-1]))
     ])
     return stats.select(F.inline(entries))
 

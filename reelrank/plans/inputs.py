@@ -17,10 +17,14 @@ class CatalogInputs:
     """Lazily built views over one data folder.
 
     Nothing runs until a result is computed; every property is a plan.
+    ``catalog_path`` and ``weights_path`` name tables that ``catalog_ingest`` and
+    ``tfidf_vectors`` have written; without them both are derived from the raw catalog.
     """
 
     spark: SparkSession
     data_dir: str
+    catalog_path: str | None = None
+    weights_path: str | None = None
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -28,7 +32,7 @@ class CatalogInputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return cat.clean_catalog(self.raw)
+        return self.spark.read.parquet(self.catalog_path) if self.catalog_path else cat.clean_catalog(self.raw)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import unigrams_and_bigrams
@@ -42,6 +42,8 @@ class CorpusInputs(CatalogInputs):
 
     @cached_property
     def postings(self) -> DataFrame:
+        if self.weights_path:
+            return self.spark.read.parquet(self.weights_path)
         return sinks.materialize(tfidf.tfidf_vectors(self.counts, self.idf))
 
     @cached_property
@@ -94,9 +96,10 @@ def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the unit-length TF-IDF postings once, clustered by row, and reads them back."""
     inp = CatalogInputs(spark, data_dir)
-    postings = tfidf.corpus_postings(inp.corpus).select("row_id", "term", "weight")
+    postings = tfidf.corpus_postings(inp.corpus)
     path = sinks.output_dir(spark, "tfidf_vectors", out_dir)
-    return sinks.write_parquet(postings.repartition("row_id").sortWithinPartitions("row_id", "term"), path)
+    written = sinks.write_parquet(postings.repartition("row_id").sortWithinPartitions("row_id", "term"), path)
+    return written.select("row_id", "term", "weight")
 
 
 def tfidf_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +135,12 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.title_search(tables.read_title_requests(spark, data_dir), inp.corpus)
 
 
+def title_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of ``title_search``, found through an index of the titles' letter triples."""
+    inp = CatalogInputs(spark, data_dir)
+    return sim.title_search_indexed(tables.read_title_requests(spark, data_dir), sinks.materialize(inp.corpus))
+
+
 def title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus rows whose title equals a request's text exactly."""
     inp = CatalogInputs(spark, data_dir)
@@ -178,20 +187,52 @@ def neighbour_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_similar_batch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None,
+    catalog_path: str | None = None, weights_path: str | None = None,
 ) -> DataFrame:
     """Answers every title request with ten similar, well-rated titles.
 
     Writes the answers (clustered by request id) and, beside them, the
-    requests that got no seed with the reason; returns the answers.
+    requests that got no seed with the reason; returns the answers.  Given the written
+    catalog and term weights, it parses and tokenises nothing anew.
     """
-    inp = CorpusInputs(spark, data_dir)
+    inp = CorpusInputs(spark, data_dir, catalog_path, weights_path)
     path = sinks.output_dir(spark, "recommend_similar_batch", out_dir)
     sinks.write_parquet(sim.unmatched_requests(inp.title_requests, inp.seeds), f"{path}/unmatched")
     answers = inp.answers().repartition("request_id").sortWithinPartitions("request_id", "rank")
     return sinks.write_parquet(answers, f"{path}/answers")
 
 
+def credit_features(catalog: DataFrame, corpus: DataFrame, credits: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``(row_id, term, weight, df)``: the distinct genres, people and keywords of each corpus row.
+
+    Each of a row's n features weighs one over the root of n, so that the products
+    of two rows' weights add up to their cosine.  A name in two of the lists is two features.
+    """
+    ids = corpus.select("row_id", F.col("id").alias("tmdbId"))
+    named = lambda df, kind, names: df.select(
+        "row_id", F.explode(F.transform(F.filter(names, lambda n: n.isNotNull()), lambda n: F.concat(F.lit(f"{kind}:"), n))).alias("term")
+    )
+    people, words = ids.join(credits, "tmdbId"), ids.join(keywords, "tmdbId")
+    features = (
+        named(catalog.join(ids, "row_id", "left_semi"), "genre", F.col("genres"))
+        .unionByName(named(people, "cast", F.col("cast.name"))).unionByName(named(people, "crew", F.col("crew.name")))
+        .unionByName(named(words, "keyword", F.col("keywords"))).distinct()
+    )
+    frequency = features.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("row_id"))
+    return features.join(frequency, "term").select("row_id", "term", (1 / F.sqrt(size)).alias("weight"), "df")
+
+
+def recommend_by_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answers every title request with ten well-rated titles that share genres, people and keywords with the seed."""
+    inp = CorpusInputs(spark, data_dir)
+    credits, keywords = (tables.read_table(spark, data_dir, t) for t in ("credits", "keywords"))
+    inp.postings = sinks.materialize(credit_features(inp.catalog, inp.corpus_table, credits, keywords))
+    answers = inp.answers().repartition("request_id").sortWithinPartitions("request_id", "rank")
+    return sinks.write_parquet(answers, sinks.output_dir(spark, "recommend_by_credits", out_dir))
+
+
 def recommend_similar(spark: SparkSession, data_dir: str, pattern: str = "copper fox") -> DataFrame:
     """Ten similar, well-rated titles for one typed pattern."""
     inp = CorpusInputs(spark, data_dir)

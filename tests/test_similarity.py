@@ -184,3 +184,44 @@ def test_scores_are_joined_once(spark, real):
     """The plan of a similar-title answer meets the postings of a term in one join only."""
     plan = real.answers()._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Join Inner, .*_block", plan)) == 1
+
+
+def test_indexed_search_finds_the_same_titles(spark, real):
+    """Also for letters that only Unicode rules take for ASCII ones, made up for the test."""
+    titles = ["\u212aILO", "mi\u017fs", "M\u0130SS", "m\u0131ss", "stra\u00dfe", "\u03c2igma", "ab", "", None, "a kilo of", "Kilo"]
+    corpus = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "row_id long, title string")
+    patterns = ["kilo", "KILO", "miss", "^kilo", "kilo$", "stra", "STRASSE", "\u03c3igma", "ab", "", "^", "\\d", "k.lo", "zzz", "kilo|miss", " of", None, "("]
+    requests = spark.createDataFrame(list(enumerate(patterns)), "request_id long, pattern string")
+    for reqs, rows in ((requests, corpus), (real.title_requests, real.corpus_table)):
+        plain = {tuple(r) for r in sim.title_search(reqs, rows).collect()}
+        indexed = [tuple(r) for r in sim.title_search_indexed(reqs, rows).collect()]
+        assert len(indexed) == len(set(indexed)) and set(indexed) == plain and plain
+
+
+def test_answers_from_written_tables(spark, sf001, out_dir):
+    from reelrank.plans import catalog, similar
+
+    catalog.catalog_ingest(spark, sf001, f"{out_dir}/ingest")
+    similar.tfidf_vectors(spark, sf001, f"{out_dir}/weights")
+    stored = similar.recommend_similar_batch(spark, sf001, f"{out_dir}/a", f"{out_dir}/ingest/catalog", f"{out_dir}/weights")
+    assert sorted(stored.collect()) == sorted(similar.recommend_similar_batch(spark, sf001, f"{out_dir}/b").collect())
+
+
+def test_credit_features_match_plain_counts(spark):
+    from reelrank.plans.similar import credit_features
+
+    corpus = spark.createDataFrame([(0, 10), (1, 11), (2, 12)], "row_id long, id long")
+    catalog = spark.createDataFrame([(0, ["X", "X"]), (1, ["X"]), (2, []), (3, ["X"])], "row_id long, genres array<string>")
+    person = "array<struct<name:string,character:string>>"
+    credits = spark.createDataFrame(
+        [(10, [("A", "x"), ("A", None)], [("A", "Director"), (None, "Writer")]), (11, [("A", "y")], None), (10, [("B", "z")], [])],
+        f"tmdbId long, cast {person}, crew array<struct<name:string,job:string>>",
+    )
+    keywords = spark.createDataFrame([(11, ["A", None]), (99, ["A"])], "tmdbId long, keywords array<string>")
+    features = credit_features(catalog, corpus, credits, keywords)
+    found = {(r["row_id"], r["term"]): r["df"] for r in features.collect()}
+    assert found == {
+        (0, "genre:X"): 2, (0, "cast:A"): 2, (0, "crew:A"): 1, (0, "cast:B"): 1, (1, "genre:X"): 2, (1, "cast:A"): 2, (1, "keyword:A"): 1
+    }
+    pairs = {(r["row_a"], r["row_b"]): r["score"] for r in sim.all_pair_scores(features).collect()}
+    assert pairs[(0, 1)] == pytest.approx(2 / math.sqrt(4 * 3))
