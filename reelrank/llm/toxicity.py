@@ -136,7 +136,7 @@ def posterior_labels(votes: np.ndarray, marked: np.ndarray, steps: int = 10) ->
     return toxic
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.1, steps: int = 25) -> tuple[float, np.ndarray]:
+def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.3, steps: int = 25) -> tuple[float, np.ndarray]:
     """Bias and weights of a logistic regression on probabilities, by Newton's method."""
     x = np.column_stack([np.ones(len(votes)), votes])
     weights = np.zeros(x.shape[1])
