@@ -27,6 +27,8 @@ INDEX_WORDS = 500_000
 SHARD_BYTES = 8 << 20
 #: Lower-cases ASCII letters; all other ASCII characters but digits part words.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+#: The same characters as a pattern.
+PARTING = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 MATCHES = "array<struct<item:string,start:int,words:int>>"
 
@@ -147,7 +149,7 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, name: str, window: int =
     """
     items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
     items = items.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
-    total = items.agg(F.sum(F.size(F.split(F.col("text").cast("string"), "[^0-9A-Za-z]+")))).first()[0] or 0
+    total = items.agg(F.sum(F.size(F.split(F.col("text").cast("string"), PARTING)))).first()[0] or 0
     blocks = max(1, -(-int(total) // INDEX_WORDS))
     result = docs
     for block in range(blocks):

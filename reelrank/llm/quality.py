@@ -28,10 +28,12 @@ MAX_LABELLED = 20_000
 BINS = 32
 PAIR_BINS = 8
 PAIRS = 10
+#: Words of a stretch within which repeats count as near.
+NEARBY = 100
 
 FEATURES = (
     "log_bytes", "log_words", "word_length", "capitals", "digits", "stops", "shouts", "symbols", "bars",
-    "line_words", "repeated_next", "distinct_of_first", "bare_marks", "repeated_lines",
+    "line_words", "repeated_next", "distinct_nearby", "bare_marks", "repeated_lines",
 )
 LETTERS = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 CAPITALS, DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
@@ -52,7 +54,7 @@ def shape(text: bytes | None) -> list[float]:
         np.log1p(size), np.log1p(len(words)), size / count, share(CAPITALS), share(DIGITS), share(STOPS), share(SHOUTS),
         share(SYMBOLS), share(BARS), np.log1p(count / lines),
         sum(map(operator.eq, words, itertools.islice(words, 1, None))) / count,
-        len(set(words[:100])) / max(len(words[:100]), 1),
+        sum(len(set(words[i : i + NEARBY])) for i in range(0, len(words), NEARBY)) / count,
         sum(1 for w in kinds if len(w) < 4 and not LETTERS.search(w)) / max(len(kinds), 1),
         1 - len(set(text.split(b"\n"))) / lines,
     ]
