@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from reelrank.operators import catalog as cat
 from reelrank.operators import ranking
-from reelrank.sources import tables
+from reelrank.sources import sinks, tables
 
 
 @dataclass
@@ -32,7 +32,7 @@ class CatalogInputs:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return self.spark.read.parquet(self.catalog_path) if self.catalog_path else cat.clean_catalog(self.raw)
+        return sinks.read_written(self.spark, self.catalog_path) if self.catalog_path else cat.clean_catalog(self.raw)
 
     @cached_property
     def links(self) -> DataFrame:

@@ -16,7 +16,7 @@ def ratings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Writes ``ratings`` partitioned by year and ``quarantine`` (the input
     columns of ratings whose movie is not in the cross-reference); a rerun
-    into the same folder replaces both.  Returns the written ratings.
+    into the same folder replaces both for ``read_written``.  Returns the written ratings.
     """
     ratings = tables.read_ratings(spark, data_dir)
     known = tables.read_links(spark, data_dir).select("movieId")

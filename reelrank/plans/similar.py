@@ -43,7 +43,7 @@ class CorpusInputs(CatalogInputs):
     @cached_property
     def postings(self) -> DataFrame:
         if self.weights_path:
-            return self.spark.read.parquet(self.weights_path)
+            return sinks.read_written(self.spark, self.weights_path)
         return sinks.materialize(tfidf.tfidf_vectors(self.counts, self.idf))
 
     @cached_property

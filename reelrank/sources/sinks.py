@@ -8,6 +8,7 @@ the output of another run by accident.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,20 +51,29 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_parquet(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    dynamic: bool = False,
-) -> DataFrame:
-    """Writes ``df`` as Parquet, replacing what was there, and reads it back.
+def new_run() -> str:
+    """Folder name of one write; later ones sort behind earlier ones."""
+    return f"run={time.time_ns()}"
 
-    With ``dynamic`` only the partitions present in ``df`` are replaced.
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet into a new folder below ``path`` and reads it back.
+
+    From then on ``read_written`` gives these rows instead of those of earlier runs.  Nothing
+    that was there is deleted, so a crash, or a wrong path, costs no data.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.save(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    target = f"{path}/{new_run()}"
+    df.write.parquet(target, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """The table that the latest complete run has written to ``path``, or else the plain Parquet table there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    entries = [e.getPath() for e in files.listStatus(folder)]
+    runs = [
+        e.toString() for e in entries
+        if e.getName().startswith("run=") and files.exists(spark._jvm.org.apache.hadoop.fs.Path(e, "_SUCCESS"))
+    ]
+    return spark.read.parquet(max(runs, default=path))

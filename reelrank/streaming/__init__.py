@@ -2,9 +2,7 @@
 
 Every job reads a table folder as a file stream, keeps its progress in a
 checkpoint under the output folder, and writes each micro-batch with
-``foreachBatch`` into partitions keyed by the batch id or by a key bucket,
-replaced with dynamic partition overwrite.  A replayed batch therefore
-rewrites exactly what it wrote before, so restarts neither lose nor repeat
-rows.  ``run_*`` functions process everything available and stop
-(``availableNow``); ``start_*`` functions return the running query.
+``foreachBatch`` under its batch id, or appends it to a table that is merged
+when read.  Of a replayed batch only the latest run counts, so restarts
+neither lose nor repeat rows.
 """
