@@ -1,8 +1,9 @@
 """CSV readers for the catalog export and the id cross-reference.
 
 The catalog export has a header and quoted free text that may hold commas,
-doubled quotes and line breaks, so it is read in multi-line mode: each file
-is then read by one task, and rows are numbered per file in record order.
+doubled quotes and line breaks.  Spark's multi-line mode would read each file in
+one task.  So files are read as lines, by many tasks, and the lines
+of a record are put together before it is parsed.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ CATALOG_CSV_OPTIONS = {
     "nullValue": "\u0000",
     "emptyValue": "",
 }
+#: The same for one record at a time, where line breaks are always part of a field.
+RECORD_OPTIONS = {**CATALOG_CSV_OPTIONS, "header": "false", "lineSep": "\n"}
 
 
 def header_text_schema(spark: SparkSession, path: str, options: dict[str, str]) -> StructType:
@@ -36,33 +39,64 @@ def header_text_schema(spark: SparkSession, path: str, options: dict[str, str])
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
+def _numbered_records(spark: SparkSession, path: str) -> DataFrame:
+    """``row_id`` and ``record``, the text of each record below a header, however many lines it has.
+
+    A line begins a record if an even number of quotes stands before it in its file.  Quotes are summed
+    within each block of a file first, and then over the blocks, of which there are few.  Files are
+    ordered by path.  Blank lines between records don't count.
+    """
+    blank = F.col("value").isin("", "\r")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    earlier = (Window.unboundedPreceding, -1)
+    odd = F.coalesce(F.sum("quotes").over(in_block.rowsBetween(*earlier)), F.lit(0)) % 2
+    # Where records begin depends on whether the block begins inside quotes, so both cases are counted.
+    begins = {"if_outside": F.when((F.col("odd") == 0) & ~blank, 1), "if_inside": F.when((F.col("odd") == 1) & ~blank, 1)}
+    lines = sinks.materialize(
+        lines.withColumn("odd", odd).withColumns({name: F.count(begin).over(in_block) for name, begin in begins.items()})
+    )
+    here = F.when(F.col("inside") == 0, F.col("if_outside")).otherwise(F.col("if_inside"))
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("quotes"), *[F.max(n).alias(n) for n in begins])
+    of_file = Window.partitionBy("file")
+    blocks = (
+        blocks.withColumn("inside", F.coalesce(F.sum("quotes").over(of_file.orderBy("block").rowsBetween(*earlier)), F.lit(0)) % 2)
+        .withColumn("before", F.coalesce(F.sum(here).over(Window.orderBy("file", "block").rowsBetween(*earlier)), F.lit(0)))
+        .select(
+            "file", "block", "inside", "before", (F.min("before").over(of_file) + 1).alias("header"),
+            F.dense_rank().over(Window.orderBy("file")).alias("headers"),
+        )
+    )
+    number = F.col("before") + here
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "line", "value"))), lambda x: x["value"]), "\n")
+    return (
+        lines.join(blocks, ["file", "block"]).where((F.col("odd") != F.col("inside")) | ~blank)
+        .where(number > F.col("header")).groupBy((number - F.col("headers") - 1).alias("row_id"))
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    )
+
+
 def read_catalog_csv(spark: SparkSession, path: str, columns=CATALOG_COLUMNS) -> DataFrame:
     """The catalog CSV as text columns chosen by header name, with ``row_id`` in file order.
 
     Files are ordered by path; a record never splits at an embedded line
-    break, and a short record gets null trailing columns.
+    break, and a short record gets null trailing columns.  Quotes may only stand
+    around fields and, doubled, inside quoted ones.
     """
     schema = header_text_schema(spark, path, CATALOG_CSV_OPTIONS)
     missing = [c for c in columns if c not in schema.fieldNames()]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}")
-    scan = spark.read.options(**CATALOG_CSV_OPTIONS).schema(schema).csv(path)
-    located = sinks.materialize(
-        scan.select(
-            *[F.col(f"`{c}`") for c in columns],
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_mono"),
-        )
-    )
-    per_file = located.groupBy("_file").agg(
-        F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_rows")
-    )
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "_file", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
-    )
-    return located.join(F.broadcast(offsets), "_file").select(
-        (F.col("_offset") + F.col("_mono") - F.col("_first")).alias("row_id"), *columns
+    declared = ", ".join(f"`{name}` string" for name in schema.fieldNames())
+    fields = F.from_csv("record", declared, RECORD_OPTIONS)
+    return _numbered_records(spark, path).select("row_id", fields.alias("fields")).select(
+        "row_id", *[F.col("fields")[c].alias(c) for c in columns]
     )
 
 

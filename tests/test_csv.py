@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
+
+import pytest
 
 from reelrank.sources.csv import read_catalog_csv, read_links_csv
 from reelrank.sources.tables import CATALOG_COLUMNS
@@ -34,6 +38,26 @@ def test_catalog_csv_quotes_newlines_and_short_records(spark, out_dir):
     assert rows[2]["id"] is None
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_catalog_csv_is_read_in_pieces(spark, out_dir, line_end):
+    # Made-up records whose line breaks and quotes fall on either side of any cut.
+    draw = random.Random(5)
+    texts = ["", "plain", 'say "so"', "two\nlines", "\n\n", 'a,"\r\n",b', '"', "é\n\"\"\n"]
+    expected = []
+    for name in ("a.csv", "b.csv"):
+        rows = [[draw.choice(texts) for _ in CATALOG_COLUMNS] for _ in range(60)]
+        with open(os.path.join(out_dir, name), "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, quoting=csv.QUOTE_ALL, lineterminator=line_end).writerows([CATALOG_COLUMNS, *rows])
+            f.write(line_end)
+        expected += rows
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        found = read_catalog_csv(spark, out_dir).orderBy("row_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [list(r) for r in found] == [[i, *row] for i, row in enumerate(expected)]
+
+
 def test_links_csv_declared_integers(spark, out_dir):
     # Made-up links, one with a corrupted field.
     path = os.path.join(out_dir, "links.csv")
