@@ -3,7 +3,9 @@
 Each page picks the container that holds its article and votes for the path of
 tags and classes that leads there.  Numbers in classes don't count, so that
 pages of one template vote alike.  The votes are summed for every host, and the
-text is taken from the winning path.
+text is taken from the winning path.  Unless that is an ``article`` or ``main``
+element, titles and leads may stand beside it, so what shares a container with it
+inside the body is taken too.
 """
 
 from __future__ import annotations
@@ -46,7 +48,7 @@ AROUND = frozenset(
 NO_MARK = frozenset("has with no without".split())
 #: A tag that the page's end cuts off.
 CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
-#: Share of a page's text that its article container holds at least.
+#: Share of a page's text that an ``article`` or ``main`` element holds at least if it is the page's article.
 MOST = 0.9
 
 
@@ -138,27 +140,48 @@ def read_blocks(html: str | None) -> list[tuple[str, str]]:
 
 
 def _inside(path: str, container: str) -> bool:
-    return path == container or path.startswith(container + ">")
+    """Whether a path leads into a container; the empty one is the whole page."""
+    return not container or path == container or path.startswith(container + ">")
+
+
+def _kind(container: str) -> int:
+    return {"article": 2, "main": 1}.get(container.rpartition(">")[2].partition(".")[0], 0)
+
+
+def _text_of(blocks: list[tuple[str, str]], container: str) -> list[str]:
+    """Texts inside a container, or none if the page lacks it.
+
+    Around a container that is neither ``article`` nor ``main``, text that shares another one with it inside the
+    body, or stands in the body itself, belongs to it.
+    """
+    inside = [t for p, t in blocks if _inside(p, container)]
+    if not inside or _kind(container):
+        return inside
+    parts = container.split(">")
+    depth = next((i for i, part in enumerate(parts) if part.partition(".")[0] not in ("html", "body")), len(parts) - 1)
+    outermost = ">".join(parts[: depth + 1])
+    return [t for p, t in blocks if _inside(p, outermost) or not p or _inside(container, p)]
 
 
 def article_path(blocks: list[tuple[str, str]]) -> tuple[str, int]:
     """Path of the container that holds the article, and the characters in it.
 
-    Of the containers with most of the page's text, an ``article`` goes before a ``main``, and
-    that before any other; then the innermost wins.
+    An ``article`` with most of the page's text goes before such a ``main``, and that before any
+    other container, which must hold all of the text; then the innermost wins.  The empty path
+    is the whole page.
     """
     sizes: dict[str, int] = {}
     total = 0
     for path, text in blocks:
         total += len(text)
         parts = path.split(">")
-        for depth in range(1, len(parts) + 1):
+        for depth in range(1, len(parts) + 1) if path else ():
             container = ">".join(parts[:depth])
             sizes[container] = sizes.get(container, 0) + len(text)
-    held = [c for c, size in sizes.items() if size >= MOST * total]
-    kind = lambda c: {"article": 2, "main": 1}.get(c.rpartition(">")[2].partition(".")[0], 0)
-    best = max(held, key=lambda c: (kind(c), c.count(">"), c), default="")
-    return best, sizes.get(best, 0)
+    sizes[""] = total
+    held = [c for c, size in sizes.items() if size >= (MOST * total if _kind(c) else total)]
+    best = max(held, key=lambda c: (_kind(c), c.count(">"), c))
+    return best, sizes[best]
 
 
 def _votes(html: Column) -> Column:
@@ -175,11 +198,8 @@ def _text_at(html: Column, path: Column) -> Column:
         texts = []
         for page, winner in zip(pages, paths):
             blocks = read_blocks(page)
-            chosen = [t for p, t in blocks if winner and _inside(p, winner)]
-            if not chosen:
-                own = article_path(blocks)[0]
-                chosen = [t for p, t in blocks if _inside(p, own)]
-            texts.append("\n\n".join(chosen))
+            chosen = _text_of(blocks, winner) if winner else []
+            texts.append("\n\n".join(chosen or _text_of(blocks, article_path(blocks)[0])))
         return pd.Series(texts, dtype=object)
 
     return of_pages(html, path)

@@ -36,6 +36,19 @@ def test_pages_of_a_host_agree(spark):
     assert found[3] == "Short."
 
 
+def test_title_beside_the_body_container(spark):
+    """Also where most pages of the host have no title, and where no container holds both."""
+    body = f'<div class="body"><p>{LONG * 3}</p></div>'
+    titled = f'<div class="post"><h1>Title</h1><p>Lead</p>{body}</div>'
+    found = texts(spark, [
+        ("http://a.org/1", page(titled)), ("http://b.org/1", page(titled)),
+        *[(f"http://b.org/{i}", page(f'<div class="post">{body}</div>')) for i in (2, 3, 4)], (None, "<h1>Title</h1><p>Lead</p>" + body),
+        ("http://c.org/1", page("<h1>Title</h1><p>Lead</p>" + body)), *[(f"http://c.org/{i}", page(body)) for i in (2, 3)],
+    ])
+    whole = "Title\n\nLead\n\n" + (LONG * 3).strip()
+    assert [found[i] for i in (0, 1, 5, 6)] == [whole] * 4
+
+
 def test_odd_pages(spark):
     found = texts(spark, [
         (None, None), ("http://a.org", ""), ("http://a.org", "just text &lt;b&gt;"), (None, "<p>a<p>b</div></p>c"),
