@@ -42,6 +42,28 @@ def test_recall(spark, lengths, monkeypatch):
         assert [i for i, _ in by_query[120]][:10] == [7, *range(100, 109)]
 
 
+def test_one_very_long_vector(spark, monkeypatch):
+    """It doesn't push the others into the same cells; nor do queries far from all others come back short."""
+    monkeypatch.setattr(neighbours, "CELL_BLOCK", 50)
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(1500, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[3] *= 50
+    vectors[20:, 0] = np.abs(vectors[20:, 0]) + 1
+    vectors[0] = -np.eye(24)[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = neighbours.nearest(table, table.where("id % 15 == 0"), 20).toPandas().groupby("query_id")["vec_id"].agg(set)
+    assert found.index.tolist() == list(range(0, 1500, 15)) and found.map(len).eq(20).all()
+    hits = [len(ids & {i for i, _ in plain_nearest(np.arange(1500), vectors, query, 20)}) for query, ids in found.items()]
+    assert np.mean(hits) / 20 >= 0.9
+
+
+def test_small_tables_are_searched_whole(spark):
+    vectors = np.random.default_rng(6).normal(size=(10, 24))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    assert neighbours.nearest(table, table, 20).count() == 10 * 9
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [1.0, 1.0]), (7, []), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "id long, vector array<float>")
