@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,8 @@ STEM_LENGTHS = (4, 5, 6)
 HELD_OUT_FOLDS = 5
 
 MAX_LABELLED = 20_000
-MAX_CANDIDATES = 20_000
-MAX_VOTERS = 300
+#: Toxic documents that a term is in at least before it may mark them.
+LEAST_TOXIC = 3
 
 
 def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,21 +49,28 @@ def _terms(word: Column) -> Column:
     return F.array_compact(F.array(word, *stems))
 
 
-def _voters(counts: pd.DataFrame, toxic: int, clean: int) -> list[str]:
-    """Terms that mark toxic documents more often than chance allows.
+def _voters(words: DataFrame, toxic: int, clean: int) -> list[str]:
+    """All terms that mark toxic documents more often than chance allows.
 
     Chance is judged by how many terms there are of about the same frequency: were they all
     spread evenly, less than one in two of them in total would look as one-sided as this one.
     At least nine in ten of a voter's documents are toxic.
     """
-    base = max(toxic, 1) / max(toxic + clean, 1)
-    total = (counts["toxic"] + counts["clean"]).to_numpy()
-    ordered = np.sort(total)
-    alike = np.searchsorted(ordered, 2 * total, "right") - np.searchsorted(ordered, total, "left")
-    by_chance = np.log(alike) + counts["toxic"].to_numpy(float) * np.log(base) + counts["clean"].to_numpy(float) * np.log(2)
-    good = counts[(by_chance < np.log(0.5)) & (counts["toxic"] >= 9 * counts["clean"])]
-    good = good.sort_values(["toxic", "term"], ascending=[False, True])
-    return good["term"].head(MAX_VOTERS).tolist()
+    terms = words.select("label", F.explode(F.array_distinct(F.flatten(F.transform("words", _terms)))).alias("term"))
+    counts = materialize(
+        terms.groupBy("term").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean"))
+        .where(F.col("toxic") >= LEAST_TOXIC).withColumn("total", F.col("toxic") + F.col("clean"))
+    )
+    sizes = counts.groupBy("total").count().toPandas().sort_values("total")
+    if sizes.empty:
+        return []
+    totals, up_to = sizes["total"].to_numpy(), np.r_[0, np.cumsum(sizes["count"].to_numpy())]
+    sizes["alike"] = up_to[np.searchsorted(totals, 2 * totals, "right")] - up_to[:-1]
+    alike = words.sparkSession.createDataFrame(sizes[["total", "alike"]])
+    base = float(np.log(max(toxic, 1) / max(toxic + clean, 1)))
+    by_chance = F.log("alike") + F.col("toxic") * base + F.col("clean") * float(np.log(2))
+    good = counts.join(F.broadcast(alike), "total").where((by_chance < float(np.log(0.5))) & (F.col("toxic") >= 9 * F.col("clean")))
+    return [r["term"] for r in good.select("toxic", "term").orderBy(F.desc("toxic"), "term").collect()]
 
 
 class VoteFinder:
@@ -85,34 +92,72 @@ class VoteFinder:
         return self.of_words(set(WORD.findall((text or "").lower())))
 
 
-def _dependency_tree(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+class Votes:
+    """Which voters spoke up on which documents: a matrix of zeros and ones that stores the ones alone."""
+
+    def __init__(self, documents: np.ndarray, voters: np.ndarray, shape: tuple[int, int]):
+        order = np.lexsort((voters, documents))
+        self.documents, self.voters, self.shape = documents[order], voters[order], shape
+        self.starts = np.searchsorted(self.documents, np.arange(shape[0] + 1))
+        self.by_voter = np.argsort(self.voters, kind="stable")
+        self.voter_starts = np.searchsorted(self.voters[self.by_voter], np.arange(shape[1] + 1))
+
+    def by_document(self, of_voters: np.ndarray) -> np.ndarray:
+        """Each document's sum of a number for every voter that spoke up."""
+        return np.bincount(self.documents, of_voters[self.voters], self.shape[0])
+
+    def by_voters(self, of_documents: np.ndarray) -> np.ndarray:
+        """Each voter's sum of a number for every document that it spoke up on."""
+        return np.bincount(self.voters, of_documents[self.documents], self.shape[1])
+
+    def together(self, voter: int) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and voters of all votes on the documents that ``voter`` spoke up on."""
+        own = self.documents[self.by_voter[self.voter_starts[voter] : self.voter_starts[voter + 1]]]
+        lengths = self.starts[own + 1] - self.starts[own]
+        places = np.arange(lengths.sum()) + np.repeat(self.starts[own] - np.cumsum(lengths) + lengths, lengths)
+        return self.documents[places], self.voters[places]
+
+    def joined_by(self, parent: np.ndarray) -> np.ndarray:
+        """For each vote, whether the voter's parent spoke up on the document too."""
+        keys = self.documents * self.shape[1] + self.voters
+        wanted = self.documents * self.shape[1] + parent[self.voters]
+        found = keys[np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))] == wanted
+        return found & (parent[self.voters] >= 0)
+
+
+def _dependency_tree(votes: Votes, toxic: np.ndarray) -> np.ndarray:
     """Each voter's parent, or -1: the tree that holds the strongest correlations left within the classes."""
     n = votes.shape[1]
-    strength = np.zeros((n, n))
-    for weight in (toxic, 1 - toxic):
-        total = weight.sum() + 1.0
-        both = (votes * weight[:, None]).T @ votes
-        single = np.diag(both)
-        for a in (1, 0):
-            for b in (1, 0):
-                joint = both if a and b else single[:, None] - both if a else single[None, :] - both if b else total - single[:, None] - single[None, :] + both
-                left = single if a else total - single
-                right = single if b else total - single
+    classes = [(weight, weight.sum() + 1.0, votes.by_voters(weight)) for weight in (toxic, 1 - toxic)]
+
+    def strength(voter: int) -> np.ndarray:
+        documents, voters = votes.together(voter)
+        found = np.zeros(n)
+        for weight, total, single in classes:
+            both = np.bincount(voters, weight[documents], n)
+            own = single[voter]
+            for joint, left, right in (
+                (both, own, single), (own - both, own, total - single),
+                (single - both, total - own, single), (total - own - single + both, total - own, total - single),
+            ):
                 joint = np.maximum(joint, 0) + 1e-6
-                strength += joint * np.log(joint * total / np.outer(left + 1e-6, right + 1e-6))
+                found += joint * np.log(joint * total / ((left + 1e-6) * (right + 1e-6)))
+        return found
+
     parent, best = np.full(n, -1), np.full(n, 0.0)
     outside = np.ones(n, bool)
     now = 0
     for _ in range(n):
         outside[now] = False
-        better = outside & (strength[now] > best)
-        parent[better], best[better] = now, strength[now][better]
+        near = strength(now)
+        better = outside & (near > best)
+        parent[better], best[better] = now, near[better]
         if outside.any():
             now = int(np.argmax(np.where(outside, best, -np.inf)))
     return parent
 
 
-def posterior_labels(votes: np.ndarray, marked: np.ndarray, steps: int = 10) -> np.ndarray:
+def posterior_labels(votes: np.ndarray | Votes, marked: np.ndarray, steps: int = 10) -> np.ndarray:
     """Probability that each document is toxic, under a generative model of its votes.
 
     Every voter depends on the hidden label and on the voter it repeats most,
@@ -120,33 +165,65 @@ def posterior_labels(votes: np.ndarray, marked: np.ndarray, steps: int = 10) ->
     human labellers are one more voter, whose accuracy is estimated like the
     others'.  Expectation and maximisation take turns.
     """
-    votes = np.column_stack([marked, votes]).astype(float)
+    if not isinstance(votes, Votes):
+        votes = Votes(*np.nonzero(votes), votes.shape)
     toxic = np.where(marked == 1, 0.95, 0.05)
     for _ in range(steps):
-        parent = np.r_[-1, np.where((p := _dependency_tree(votes[:, 1:], toxic)) < 0, -1, p + 1)]
-        given = np.where(parent >= 0, votes[:, parent], 0.0)
+        parent = _dependency_tree(votes, toxic)
+        has_parent = parent >= 0
+        joined = votes.joined_by(parent)
         prior = np.clip(toxic.mean(), 1e-4, 1 - 1e-4)
-        odds = np.full(len(votes), np.log(prior / (1 - prior)))
+        odds = np.full(len(marked), np.log(prior / (1 - prior)))
         for weight, sign in ((toxic, 1), (1 - toxic, -1)):
-            for state in (0.0, 1.0):
-                here = weight[:, None] * (given == state)
-                says = ((here * votes).sum(0) + 0.1) / (here.sum(0) + 1.0)
-                odds += sign * ((given == state) * (votes * np.log(says) + (1 - votes) * np.log(1 - says))).sum(1)
+            total, single = weight.sum(), votes.by_voters(weight)
+            both = np.bincount(votes.voters, weight[votes.documents] * joined, votes.shape[1])
+            parents = np.where(has_parent, single[parent], 0.0)
+            alone = (single - both + 0.1) / (total - parents + 1.0)
+            after = (both + 0.1) / (parents + 1.0)
+            # All voters are silent at first; then come those that spoke up, and those whose parents did.
+            silent = np.log(1 - after) - np.log(1 - alone)
+            of_parents = np.bincount(parent[has_parent], silent[has_parent], votes.shape[1])
+            spoke = np.where(joined, (np.log(after) - np.log(1 - after))[votes.voters], (np.log(alone) - np.log(1 - alone))[votes.voters])
+            says = (weight[marked == 1].sum() + 0.1) / (total + 1.0)
+            odds += sign * (
+                np.log(1 - alone).sum() + votes.by_document(of_parents) + np.bincount(votes.documents, spoke, len(marked))
+                + np.where(marked == 1, np.log(says), np.log(1 - says))
+            )
         toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return toxic
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.3, steps: int = 25) -> tuple[float, np.ndarray]:
+def _solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solves a symmetric positive system by conjugate gradients; ``times`` multiplies by its matrix."""
+    found, rest = np.zeros_like(right), right.copy()
+    scaled = rest / diagonal
+    way, size = scaled, rest @ scaled
+    enough = 1e-16 * size
+    for _ in range(10 * len(right)):
+        if size <= enough:
+            break
+        turned = times(way)
+        step = size / (way @ turned)
+        found, rest = found + step * way, rest - step * turned
+        scaled = rest / diagonal
+        size, before = rest @ scaled, size
+        way = scaled + size / before * way
+    return found
+
+
+def fit_linear(votes: Votes, target: np.ndarray, penalty: float = 0.3, steps: int = 25) -> tuple[float, np.ndarray]:
     """Bias and weights of a logistic regression on probabilities, by Newton's method."""
-    x = np.column_stack([np.ones(len(votes)), votes])
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(votes.shape[1] + 1)
     ridge = np.r_[1e-6, np.full(votes.shape[1], penalty)]
+    forward = lambda w: w[0] + votes.by_document(w[1:])
+    back = lambda d: np.r_[d.sum(), votes.by_voters(d)]
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - target) + ridge * weights
-        curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + np.diag(ridge)
-        step = np.linalg.solve(curve, slope)
+        p = 1 / (1 + np.exp(-np.clip(forward(weights), -30, 30)))
+        curve = np.maximum(p * (1 - p), 1e-6)
+        step = _solve(lambda w: back(curve * forward(w)) + ridge * w, back(curve) + ridge, back(p - target) + ridge * weights)
         weights -= step * min(1.0, 3.0 / (np.abs(step).max() + 1e-12))
+        if np.abs(step).max() < 1e-9:
+            break
     return float(weights[0]), weights[1:]
 
 
@@ -183,16 +260,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     )
     sizes = {r["label"]: r["n"] for r in words.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    terms = lambda of: words.where(F.col("label") == of).select(
-        F.explode(F.array_distinct(F.flatten(F.transform("words", _terms)))).alias("term")
-    )
-    frequent = (
-        terms(1).groupBy("term").agg(F.count(F.lit(1)).alias("toxic")).where("toxic >= 3")
-        .orderBy(F.desc("toxic"), "term").limit(MAX_CANDIDATES)
-    )
-    elsewhere = terms(0).join(F.broadcast(frequent.select("term")), "term").groupBy("term").agg(F.count(F.lit(1)).alias("clean"))
-    counts = frequent.join(elsewhere, "term", "left").fillna(0, ["clean"]).toPandas()
-    voters = _voters(counts, toxic, clean)
+    voters = _voters(words, toxic, clean)
+    if not voters:
+        return ToxicityModel([], -5.0, np.zeros(0))
     finder = VoteFinder(voters)
 
     def votes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,11 +270,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
             yield pd.DataFrame({"label": batch["label"], "votes": [sorted(finder.of_words(w)) for w in batch["words"]]})
 
     cast = words.select("label", "words").mapInPandas(votes_of, "label int, votes array<int>").toPandas()
-    votes = np.zeros((len(cast), len(voters)), np.float32)
-    for row, said in enumerate(cast["votes"]):
-        votes[row, np.asarray(said, int)] = 1
-    if not voters:
-        return ToxicityModel([], -5.0, np.zeros(0))
+    spoken = [np.asarray(said, np.int64) for said in cast["votes"]]
+    votes = Votes(np.repeat(np.arange(len(cast)), [len(said) for said in spoken]), np.concatenate(spoken), (len(cast), len(voters)))
     target = posterior_labels(votes, cast["label"].to_numpy())
     return ToxicityModel(voters, *fit_linear(votes, target))
 

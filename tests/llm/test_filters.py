@@ -55,6 +55,19 @@ def test_filters_keep_columns_and_survive_missing_labels(corpus):
         assert keep(docs.limit(0), labels).count() == 0
 
 
+def test_rare_insults_count_beside_many_frequent_ones(spark):
+    """Made-up texts with invented insults: 120 are frequent, and five stand alone in ten documents each."""
+    draw = random.Random(3)
+    invent = lambda letters, n: ["".join(draw.choices(letters, k=9)) for _ in range(n)]
+    plain, frequent, rare = invent("abdeiknorstu", 600), invent("cfghjlmpqvwxyz", 120), invent("cfghjlmpqvwxyz", 5)
+    insults = [draw.sample(frequent, 4) for _ in range(450)] + [[w] for w in rare for _ in range(10)] + [[]] * 1500
+    docs = [(i, " ".join(draw.choices(plain, k=20) + words)) for i, words in enumerate(insults)]
+    labels = [(i, int(bool(words))) for i, words in enumerate(insults)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert all(model.score_text(f"{plain[0]} {w} {plain[1]}") >= 0.5 for w in rare)
+    assert model.score_text(" ".join(plain)) < 0.5
+
+
 def test_repeated_voters_do_not_count_repeatedly():
     """Five copies of one voter say no more than the voter alone."""
     draw = np.random.default_rng(2)
