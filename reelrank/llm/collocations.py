@@ -193,8 +193,8 @@ def score_collocations(phrases: DataFrame, top: int = TOP, absorbed_percent: int
     score = F.expr("(1000BD * cast(a AS decimal(17)) * cast(n AS decimal(17))) div (cast(l AS decimal(19)) * cast(r AS decimal(19)))")
     best = known.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score").withColumn("rank", F.row_number().over(order).cast("long"))
-    return ranked.where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score").withColumn("place", F.row_number().over(order))
+    return ranked.where(F.col("place") <= top).select("lang", F.col("place").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
