@@ -1,8 +1,8 @@
 """Tokens and word n-grams of free text, as array expressions.
 
 The tokenizer follows the usual 'word' analyzer of TF-IDF vectorizers:
-lower-case, take maximal runs of two or more Unicode letters, decimal digits
-or underscores, drop stop words (keeping order and repeats), then form
+lower-case, take maximal runs of two or more Unicode letters, decimal digits (or
+all numerals, as ``WORD_PATTERN`` does) or underscores, drop stop words (keeping order and repeats), then form
 unigrams and bigrams of adjacent surviving tokens.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
+#: Also takes other numerals than decimal digits for parts of a word: ``m²``, ``½``, ``Ⅳ``.
+WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
 @lru_cache(maxsize=1)
@@ -29,10 +31,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def word_tokens(text: Column | str) -> Column:
+def word_tokens(text: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
     """Lower-cased word tokens in text order; a null text gives ``[]``."""
     return F.coalesce(
-        F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0),
+        F.regexp_extract_all(F.lower(_col(text)), F.lit(pattern), 0),
         F.array().cast("array<string>"),
     )
 

@@ -4,9 +4,8 @@ Cosine similarity is computed as an inverted-index join: the postings of
 the seeds meet the postings of the corpus on the term, and the products are
 summed per pair.  Only seeds are scored, never the corpus-by-corpus matrix,
 unless a job asks for every pair explicitly.  Zero scores, which such a join
-cannot produce, are supplied by padding every seed with the lowest row ids
-(enough to fill the list), so results are exact without a seed-by-corpus
-cross join.
+cannot produce, are supplied by filling up short lists with the lowest row ids,
+so results are exact without a seed-by-corpus cross join.
 """
 
 from __future__ import annotations
@@ -149,7 +148,7 @@ def title_lookup(requests: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
-def _meet_on_term(left: DataFrame, postings: DataFrame) -> DataFrame:
+def meet_on_term(left: DataFrame, postings: DataFrame) -> DataFrame:
     """Joins ``left`` (with ``term`` and ``df``) to the postings of the same term.
 
     The rows of a common term are dealt into blocks of about ``TERM_BLOCK_ROWS`` by a hash of the row id, and
@@ -171,7 +170,7 @@ def seed_scores(seed_ids: DataFrame, postings: DataFrame) -> DataFrame:
         seed_ids.select(F.col("seed_row_id").alias("row_id")), "row_id", "left_semi"
     ).select(F.col("row_id").alias("seed_row_id"), "term", F.col("weight").alias("ws"), "df")
     return (
-        _meet_on_term(seed_postings, postings)
+        meet_on_term(seed_postings, postings)
         .groupBy("seed_row_id", "row_id")
         .agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
     )
@@ -187,7 +186,7 @@ def all_pair_scores(postings: DataFrame) -> DataFrame:
     shared = postings.where("df >= 2")
     a = shared.select(F.col("row_id").alias("row_a"), "term", F.col("weight").alias("wa"), "df")
     upper = (
-        _meet_on_term(a, shared)
+        meet_on_term(a, shared)
         .where(F.col("row_a") < F.col("row_id"))
         .groupBy("row_a", "row_id")
         .agg(F.sum(F.col("wa") * F.col("weight")).alias("score"))
@@ -202,19 +201,6 @@ def all_pair_scores(postings: DataFrame) -> DataFrame:
     return both.unionByName(diagonal)
 
 
-def _padding(seed_ids: DataFrame, corpus: DataFrame, n: int) -> DataFrame:
-    """Every seed paired with the n lowest corpus row ids at score 0.
-
-    The id list (at most n values) is a scalar subquery computed once.
-    """
-    lowest = corpus.select("row_id").orderBy("row_id").limit(n).agg(
-        F.sort_array(F.collect_list("row_id")).alias("ids")
-    ).scalar()
-    return seed_ids.select(
-        "seed_row_id", F.explode(lowest).alias("row_id"), F.lit(0.0).alias("score")
-    )
-
-
 def nearest_neighbours(
     seed_ids: DataFrame,
     scores: DataFrame,
@@ -227,23 +213,32 @@ def nearest_neighbours(
     Rows are ordered by cosine rounded to 9 places (zeros included), ties by
     row id.  ``exclude='first'`` drops position 1, whichever row it is;
     ``exclude='seed'`` drops the seed row itself.
+
+    Only a seed's best positive scores are kept.  Where they don't fill its list, the lowest row ids
+    (at most k + 2, a scalar subquery) follow at score 0.
     """
     if exclude not in ("first", "seed"):
         raise ValueError("exclude must be 'first' or 'seed'")
-    # A padded row that has a score as well keeps it: scores are positive.
-    cand = (
-        scores.unionByName(_padding(seed_ids, corpus, k + 1))
-        .groupBy("seed_row_id", "row_id").agg(F.round(F.max("score"), 9).alias("score"))
-    )
+    rounded = scores.select("seed_row_id", "row_id", F.round("score", 9).alias("score")).where("score > 0")
     if exclude == "seed":
-        cand = cand.where(F.col("row_id") != F.col("seed_row_id"))
-        ranked = top_k_per_group(cand, ["seed_row_id"], neighbour_order(), k, "neighbour_rank")
-    else:
-        ranked = top_k_per_group(cand, ["seed_row_id"], neighbour_order(), k + 1, "_pos")
-        ranked = ranked.where(F.col("_pos") >= 2).select(
-            "seed_row_id", (F.col("_pos") - 1).alias("neighbour_rank"), "row_id", "score"
-        )
-    return ranked
+        rounded = rounded.where(F.col("row_id") != F.col("seed_row_id"))
+    first, last = (2, k + 1) if exclude == "first" else (1, k)
+    best = top_k_per_group(rounded, ["seed_row_id"], neighbour_order(), last, "_pos")
+    # Lists sort by their fields in turn, so the greatest score comes first.
+    best = best.groupBy("seed_row_id").agg(F.collect_list(F.struct((-F.col("score")).alias("negative"), "row_id")).alias("best"))
+    lowest = corpus.select("row_id").orderBy("row_id").limit(last + 1).agg(F.collect_list("row_id")).scalar()
+    known = F.coalesce("best", F.array().cast("array<struct<negative: double, row_id: bigint>>"))
+    free = F.array_except("lowest", known["row_id"])
+    if exclude == "seed":
+        free = F.array_remove(free, F.col("seed_row_id"))
+    padded = F.concat(known, F.transform(free, lambda i: F.struct(F.lit(0.0).alias("negative"), i.alias("row_id"))))
+    kept = F.slice(F.array_sort(F.when(F.size(known) < last, padded).otherwise(known)), first, k)
+    lists = seed_ids.select("seed_row_id").join(best, "seed_row_id", "left").withColumn("lowest", lowest)
+    listed = lists.select("seed_row_id", F.posexplode(kept))
+    return listed.select(
+        "seed_row_id", (F.col("pos") + 1).alias("neighbour_rank"), F.col("col.row_id").alias("row_id"),
+        (0 - F.col("col.negative")).alias("score"),
+    )
 
 
 def with_attributes(neighbours: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -311,7 +306,7 @@ def approximate_neighbours(
     heavier = Window.partitionBy("seed_row_id").orderBy(F.col("ws").desc(), "term").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(F.col("ws") * F.col("ws")).over(heavier), F.lit(0.0))
     partial = (
-        _meet_on_term(seed_postings.withColumn("_before", before).where(F.col("_before") < mass).drop("_before"), postings)
+        meet_on_term(seed_postings.withColumn("_before", before).where(F.col("_before") < mass).drop("_before"), postings)
         .where(F.col("row_id") != F.col("seed_row_id"))
         .groupBy("seed_row_id", "row_id").agg(F.sum(F.col("ws") * F.col("weight")).alias("score"))
     )

@@ -14,13 +14,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import remove_stop_words, unigrams_and_bigrams, word_tokens
+from reelrank.functions.text import TOKEN_PATTERN, remove_stop_words, unigrams_and_bigrams, word_tokens
 
 
-def description_tokens(corpus: DataFrame, stop_words: Iterable[str] | None = None) -> DataFrame:
+def description_tokens(
+    corpus: DataFrame, stop_words: Iterable[str] | None = None, pattern: str = TOKEN_PATTERN
+) -> DataFrame:
     """``(row_id, tokens)``: lower-case word tokens without stop words, in text order."""
     return corpus.select(
-        "row_id", remove_stop_words(word_tokens("description"), stop_words).alias("tokens")
+        "row_id", remove_stop_words(word_tokens("description", pattern), stop_words).alias("tokens")
     )
 
 

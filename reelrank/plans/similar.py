@@ -13,10 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.text import unigrams_and_bigrams
+from reelrank.functions.text import WORD_PATTERN, english_stop_words, unigrams_and_bigrams
 from reelrank.operators import similarity as sim
 from reelrank.operators import tfidf
-from reelrank.functions.text import english_stop_words
+from reelrank.operators.top_neighbours import best_pair_scores
 from reelrank.plans.inputs import CatalogInputs, with_catalog
 from reelrank.sources import sinks, tables
 
@@ -77,8 +77,8 @@ def restrict_to_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower-case word tokens of each corpus description, stop words removed."""
-    return tfidf.description_tokens(CatalogInputs(spark, data_dir).corpus)
+    """Lower-case word tokens of each corpus description, all numerals included, stop words removed."""
+    return tfidf.description_tokens(CatalogInputs(spark, data_dir).corpus, pattern=WORD_PATTERN)
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,19 +257,38 @@ def similar_for_every_item(
 ) -> DataFrame:
     """Ten recommendations for every corpus row as seed, written keyed by seed."""
     inp = CorpusInputs(spark, data_dir)
-    m, c = inp.prior_values
-    seed_ids = inp.corpus_table.select(F.col("row_id").alias("seed_row_id"))
     pairs = sim.all_pair_scores(inp.postings).select(
         F.col("row_a").alias("seed_row_id"), F.col("row_b").alias("row_id"), "score"
     )
-    near = sim.nearest_neighbours(seed_ids, pairs, inp.corpus_table)
+    return _write_for_every_item(inp, pairs, sinks.output_dir(spark, "similar_for_every_item", out_dir))
+
+
+def _write_for_every_item(inp: CorpusInputs, scores: DataFrame, path: str) -> DataFrame:
+    """Ranks the ten best neighbours of every corpus row and writes them keyed by seed."""
+    m, c = inp.prior_values
+    seed_ids = inp.corpus_table.select(F.col("row_id").alias("seed_row_id"))
+    near = sim.nearest_neighbours(seed_ids, scores, inp.corpus_table)
     recs = sim.rerank(sim.with_attributes(near, inp.corpus_table), m, c).select(
         "seed_row_id", "rank", "row_id", "vote_count", "vote_average", "weighted_rating"
     )
-    path = sinks.output_dir(spark, "similar_for_every_item", out_dir)
     return sinks.write_parquet(recs.repartition("seed_row_id").sortWithinPartitions("seed_row_id", "rank"), path)
 
 
+def similar_for_every_item_top_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, weights_path: str | None = None
+) -> DataFrame:
+    """The result of ``similar_for_every_item``, at a cost that stays bearable as the corpus grows.
+
+    Reads the term weights that ``tfidf_vectors`` has written to ``weights_path``, and writes them first without one.
+    """
+    path = sinks.output_dir(spark, "similar_for_every_item_top_terms", out_dir)
+    if weights_path is None:
+        weights_path = f"{path}/weights"
+        tfidf_vectors(spark, data_dir, weights_path)
+    inp = CorpusInputs(spark, data_dir, weights_path=weights_path)
+    return _write_for_every_item(inp, best_pair_scores(inp.postings, k=31), f"{path}/recommendations")
+
+
 def approx_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 30 positive neighbours per request, looked for on the seed's heaviest terms."""
     inp = CorpusInputs(spark, data_dir)
@@ -310,7 +329,9 @@ weights AS (
 RESTRICT_TO_LINKS_SQL = with_catalog(
     "SELECT row_id, id, title, description, year, vote_count, vote_average FROM corpus"
 )
-DESCRIPTION_TOKENS_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT row_id, tokens FROM docs")
+DESCRIPTION_TOKENS_SQL = with_catalog(
+    f", {_TEXT_SQL.strip()}\nSELECT row_id, tokens FROM docs".replace("\\p{Nd}", "\\p{N}")
+)
 TERM_COUNTS_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT row_id, term, count FROM counts")
 TERM_IDF_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT term, df, idf FROM idf")
 TFIDF_VECTORS_SQL = with_catalog(f", {_TEXT_SQL.strip()}\nSELECT row_id, term, weight FROM weights")

@@ -52,28 +52,53 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def new_run() -> str:
-    """Folder name of one write; later ones sort behind earlier ones."""
-    return f"run={time.time_ns()}"
+    """Name of one write; later ones sort behind earlier ones."""
+    return str(time.time_ns())
+
+
+def _runs(spark: SparkSession, path: str, prefix: str) -> tuple[object, list]:
+    """The file system of ``path``, and the folders of runs below it with this prefix, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    entries = [e.getPath() for e in files.listStatus(folder)]
+    return files, sorted((e for e in entries if e.getName().startswith(prefix)), key=lambda e: e.getName())
+
+
+def publish(spark: SparkSession, path: str, run: str) -> str:
+    """Makes the complete run in ``_run-...`` the one that any reader of ``path`` sees, and returns its folder.
+
+    Spark's readers skip names that begin with an underscore, so runs are written under such a name.  What was
+    visible gets one again, then the new run loses it.  A reader in between finds no rows rather than
+    those of two runs.  Nothing is deleted.
+    """
+    files, visible = _runs(spark, path, "run=")
+    moves = [(old, f"_run-{old.getName().removeprefix('run=')}") for old in visible]
+    moves.append((spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_run-{run}"), f"run={run}"))
+    for old, name in moves:
+        if not files.rename(old, spark._jvm.org.apache.hadoop.fs.Path(path, name)):
+            raise OSError(f"could not rename {old} to {name}")
+    return f"{path}/run={run}"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet into a new folder below ``path`` and reads it back.
+    """Writes ``df`` as Parquet into a new folder below ``path``, publishes it and reads it back.
 
-    From then on ``read_written`` gives these rows instead of those of earlier runs.  Nothing
+    From then on all readers of ``path`` get these rows instead of those of earlier runs.  Nothing
     that was there is deleted, so a crash, or a wrong path, costs no data.
     """
-    target = f"{path}/{new_run()}"
-    df.write.parquet(target, partitionBy=partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+    run = new_run()
+    df.write.parquet(f"{path}/_run-{run}", partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(publish(df.sparkSession, path, run))
 
 
 def read_written(spark: SparkSession, path: str) -> DataFrame:
-    """The table that the latest complete run has written to ``path``, or else the plain Parquet table there."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    entries = [e.getPath() for e in files.listStatus(folder)]
-    runs = [
-        e.toString() for e in entries
-        if e.getName().startswith("run=") and files.exists(spark._jvm.org.apache.hadoop.fs.Path(e, "_SUCCESS"))
-    ]
-    return spark.read.parquet(max(runs, default=path))
+    """The table that the latest complete run has written to ``path``, or else the plain Parquet table there.
+
+    Unlike a plain reader it also finds a run that broke off while it was published.
+    """
+    for prefix in ("run=", "_run-"):
+        files, runs = _runs(spark, path, prefix)
+        complete = [r.toString() for r in runs if files.exists(spark._jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
+        if complete:
+            return spark.read.parquet(complete[-1])
+    return spark.read.parquet(path)

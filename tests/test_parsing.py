@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelrank.functions import parsing as P
-from reelrank.functions.text import english_stop_words, remove_stop_words, unigrams_and_bigrams, word_tokens
+from reelrank.functions.text import WORD_PATTERN, english_stop_words, remove_stop_words, unigrams_and_bigrams, word_tokens
 
 
 def one(spark, expr, value, schema="v string"):
@@ -71,8 +71,9 @@ def test_description_glues_without_separator(spark):
 
 
 def test_tokens_are_unicode_words_of_two_or_more(spark):
-    text = "L'été à São-Paulo: R2_D2 a 42"
+    text = "L'été à São-Paulo: R2_D2 a 42 m² ½"
     assert one(spark, word_tokens("v"), text) == ["été", "são", "paulo", "r2_d2", "42"]
+    assert one(spark, word_tokens("v", WORD_PATTERN), text) == ["été", "são", "paulo", "r2_d2", "42", "m²"]
 
 
 def test_stop_words_keep_order_and_repeats(spark):
