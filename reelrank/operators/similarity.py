@@ -10,8 +10,6 @@ so results are exact without a seed-by-corpus cross join.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from reelrank.functions.parsing import truncate_to_long
 from reelrank.functions.scoring import weighted_rating
 from reelrank.operators.ranking import top_k_per_group
 from reelrank.operators.requests import distinct_requests
+from reelrank.operators.title_index import TitleIndex, index_titles
 
 # Patterns are Java regular expressions, matched case-insensitively with
 # Unicode case folding and Unicode character classes.
@@ -67,43 +66,10 @@ def _pattern_hits(patterns: DataFrame, corpus: DataFrame) -> DataFrame:
     return patterns.join(titles, F.expr("regexp_like(title, regex)")).select("regex", "row_id")
 
 
-def _plain_text(text: Column) -> Column:
-    """Text with ASCII letters in lower case, and the four other letters that Unicode rules take for one of them."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ\u212a\u017f\u0131\u0130", "abcdefghijklmnopqrstuvwxyzksii")
-
-
-def _triples(text: Column) -> Column:
-    """The distinct runs of three characters in a text of three or more."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.when(F.length(text) >= 3, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3)))))
-
-
-def _indexed_hits(patterns: DataFrame, corpus: DataFrame) -> DataFrame:
-    """What ``_pattern_hits`` gives, without testing plain patterns on every title.
-
-    A pattern of ASCII letters, digits and spaces, with or without ``^`` and ``$`` around it, matches only titles that
-    hold all its triples.  It is tested on the titles that hold the one found in the fewest.  Any other
-    pattern is tested on all titles.
-    """
-    titles = corpus.select("row_id", "title").where(F.col("title").isNotNull())
-    index = titles.select("row_id", "title", F.explode(_triples(_plain_text(F.col("title")))).alias("triple"))
-    literal = F.regexp_extract("regex", f"^{re.escape(REGEX_FLAGS)}\\^?([A-Za-z0-9 ]{{3,}})\\$?$", 1)
-    split = patterns.withColumn("literal", literal)
-    frequency = index.groupBy("triple").agg(F.count(F.lit(1)).alias("titles"))
-    rarest = (
-        split.where("literal <> ''").select("regex", F.explode(_triples(_plain_text(F.col("literal")))).alias("triple"))
-        .join(frequency, "triple", "left")
-        .groupBy("regex").agg(F.min(F.struct(F.coalesce("titles", F.lit(0)).alias("titles"), "triple")).alias("rarest"))
-        .select("regex", F.col("rarest.triple").alias("triple"))
-    )
-    found = rarest.join(index, "triple").where(F.expr("regexp_like(title, regex)")).select("regex", "row_id")
-    return found.unionByName(_pattern_hits(split.where("literal = ''").select("regex"), corpus))
-
-
-def title_search_indexed(requests: DataFrame, corpus: DataFrame) -> DataFrame:
+def title_search_indexed(requests: DataFrame, index: TitleIndex) -> DataFrame:
     """The result of ``title_search``, for request logs too large to test every pattern on every title."""
     reqs = classified_requests(requests).where("valid")
-    return reqs.join(_indexed_hits(reqs.select("regex").distinct(), corpus), "regex").select("request_id", "row_id")
+    return reqs.join(index.matches(reqs.select("pattern", "regex").distinct()), "regex").select("request_id", "row_id")
 
 
 def title_search(requests: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -113,15 +79,15 @@ def title_search(requests: DataFrame, corpus: DataFrame) -> DataFrame:
     return reqs.join(hits, "regex").select("request_id", "row_id")
 
 
-def resolve_seeds(requests: DataFrame, corpus: DataFrame) -> DataFrame:
+def resolve_seeds(requests: DataFrame, corpus: DataFrame, index: TitleIndex | None = None) -> DataFrame:
     """``(request_id, pattern, seed_row_id, seed_title)``: the first matching title per request.
 
-    The minimum is taken per distinct pattern (partial aggregation), so a
+    Without an ``index`` of the corpus titles one is made for this call.  The minimum is taken per distinct pattern (partial aggregation), so a
     pattern that matches every title costs one row per partition.
     """
     reqs = classified_requests(requests).where("valid")
-    patterns = reqs.select("regex").distinct()
-    first = _indexed_hits(patterns, corpus).groupBy("regex").agg(F.min("row_id").alias("seed_row_id"))
+    found = (index or index_titles(corpus)).matches(reqs.select("pattern", "regex").distinct())
+    first = found.groupBy("regex").agg(F.min("row_id").alias("seed_row_id"))
     titles = corpus.select(F.col("row_id").alias("seed_row_id"), F.col("title").alias("seed_title"))
     return reqs.join(first, "regex").join(titles, "seed_row_id").select(
         "request_id", "pattern", "seed_row_id", "seed_title"

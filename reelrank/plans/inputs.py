@@ -17,14 +17,15 @@ class CatalogInputs:
     """Lazily built views over one data folder.
 
     Nothing runs until a result is computed; every property is a plan.
-    ``catalog_path`` and ``weights_path`` name tables that ``catalog_ingest`` and
-    ``tfidf_vectors`` have written; without them both are derived from the raw catalog.
+    ``catalog_path``, ``weights_path`` and ``titles_path`` name tables that ``catalog_ingest``, ``tfidf_vectors`` and
+    ``write_title_index`` have written; without them all are derived from the raw catalog.
     """
 
     spark: SparkSession
     data_dir: str
     catalog_path: str | None = None
     weights_path: str | None = None
+    titles_path: str | None = None
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import WORD_PATTERN, english_stop_words, unigrams_and_bigrams
 from reelrank.operators import similarity as sim
 from reelrank.operators import tfidf
+from reelrank.operators.title_index import TitleIndex, add_titles, index_titles, read_title_index
 from reelrank.operators.top_neighbours import best_pair_scores
 from reelrank.plans.inputs import CatalogInputs, with_catalog
 from reelrank.sources import sinks, tables
@@ -50,9 +51,13 @@ class CorpusInputs(CatalogInputs):
     def title_requests(self) -> DataFrame:
         return tables.read_title_requests(self.spark, self.data_dir)
 
+    @cached_property
+    def title_index(self) -> TitleIndex:
+        return read_title_index(self.spark, self.titles_path) if self.titles_path else index_titles(self.corpus_table)
+
     @cached_property
     def seeds(self) -> DataFrame:
-        return sinks.materialize(sim.resolve_seeds(self.title_requests, self.corpus_table))
+        return sinks.materialize(sim.resolve_seeds(self.title_requests, self.corpus_table, self.title_index))
 
     @cached_property
     def seed_ids(self) -> DataFrame:
@@ -137,8 +142,13 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of ``title_search``, found through an index of the titles' letter triples."""
-    inp = CatalogInputs(spark, data_dir)
-    return sim.title_search_indexed(tables.read_title_requests(spark, data_dir), sinks.materialize(inp.corpus))
+    return sim.title_search_indexed(tables.read_title_requests(spark, data_dir), index_titles(CatalogInputs(spark, data_dir).corpus))
+
+
+def write_title_index(spark: SparkSession, data_dir: str, path: str) -> TitleIndex:
+    """Stores an index of the corpus titles, which ``resolve_seed`` and the jobs that answer title requests can read."""
+    add_titles(CatalogInputs(spark, data_dir).corpus, path)
+    return read_title_index(spark, path)
 
 
 def title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,17 +157,16 @@ def title_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.title_lookup(tables.read_title_requests(spark, data_dir), inp.corpus)
 
 
-def resolve_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_seed(spark: SparkSession, data_dir: str, titles_path: str | None = None) -> DataFrame:
     """The first matching corpus title of each title request."""
-    inp = CatalogInputs(spark, data_dir)
-    return sim.resolve_seeds(tables.read_title_requests(spark, data_dir), inp.corpus)
+    inp = CorpusInputs(spark, data_dir, titles_path=titles_path)
+    return sim.resolve_seeds(inp.title_requests, inp.corpus_table, inp.title_index)
 
 
 def unmatched_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title requests without a seed, and why."""
-    inp = CatalogInputs(spark, data_dir)
-    reqs = tables.read_title_requests(spark, data_dir)
-    return sim.unmatched_requests(reqs, sim.resolve_seeds(reqs, inp.corpus))
+    inp = CorpusInputs(spark, data_dir)
+    return sim.unmatched_requests(inp.title_requests, inp.seeds)
 
 
 def cosine_to_seed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,15 +197,15 @@ def neighbour_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_similar_batch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None,
-    catalog_path: str | None = None, weights_path: str | None = None,
+    catalog_path: str | None = None, weights_path: str | None = None, titles_path: str | None = None,
 ) -> DataFrame:
     """Answers every title request with ten similar, well-rated titles.
 
     Writes the answers (clustered by request id) and, beside them, the
     requests that got no seed with the reason; returns the answers.  Given the written
-    catalog and term weights, it parses and tokenises nothing anew.
+    catalog, term weights and title index, it parses, tokenises and indexes nothing anew.
     """
-    inp = CorpusInputs(spark, data_dir, catalog_path, weights_path)
+    inp = CorpusInputs(spark, data_dir, catalog_path, weights_path, titles_path)
     path = sinks.output_dir(spark, "recommend_similar_batch", out_dir)
     sinks.write_parquet(sim.unmatched_requests(inp.title_requests, inp.seeds), f"{path}/unmatched")
     answers = inp.answers().repartition("request_id").sortWithinPartitions("request_id", "rank")

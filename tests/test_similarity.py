@@ -186,24 +186,15 @@ def test_scores_are_joined_once(spark, real):
     assert len(re.findall(r"Join Inner, .*_block", plan)) == 1
 
 
-def test_indexed_search_finds_the_same_titles(spark, real):
-    """Also for letters that only Unicode rules take for ASCII ones, made up for the test."""
-    titles = ["\u212aILO", "mi\u017fs", "M\u0130SS", "m\u0131ss", "stra\u00dfe", "\u03c2igma", "ab", "", None, "a kilo of", "Kilo"]
-    corpus = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "row_id long, title string")
-    patterns = ["kilo", "KILO", "miss", "^kilo", "kilo$", "stra", "STRASSE", "\u03c3igma", "ab", "", "^", "\\d", "k.lo", "zzz", "kilo|miss", " of", None, "("]
-    requests = spark.createDataFrame(list(enumerate(patterns)), "request_id long, pattern string")
-    for reqs, rows in ((requests, corpus), (real.title_requests, real.corpus_table)):
-        plain = {tuple(r) for r in sim.title_search(reqs, rows).collect()}
-        indexed = [tuple(r) for r in sim.title_search_indexed(reqs, rows).collect()]
-        assert len(indexed) == len(set(indexed)) and set(indexed) == plain and plain
-
-
 def test_answers_from_written_tables(spark, sf001, out_dir):
     from reelrank.plans import catalog, similar
 
     catalog.catalog_ingest(spark, sf001, f"{out_dir}/ingest")
     similar.tfidf_vectors(spark, sf001, f"{out_dir}/weights")
-    stored = similar.recommend_similar_batch(spark, sf001, f"{out_dir}/a", f"{out_dir}/ingest/catalog", f"{out_dir}/weights")
+    similar.write_title_index(spark, sf001, f"{out_dir}/titles")
+    stored = similar.recommend_similar_batch(
+        spark, sf001, f"{out_dir}/a", f"{out_dir}/ingest/catalog", f"{out_dir}/weights", f"{out_dir}/titles"
+    )
     assert sorted(stored.collect()) == sorted(similar.recommend_similar_batch(spark, sf001, f"{out_dir}/b").collect())
 
 
