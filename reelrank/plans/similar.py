@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import WORD_PATTERN, english_stop_words, unigrams_and_bigrams
 from reelrank.operators import similarity as sim
-from reelrank.operators import tfidf
+from reelrank.operators import tfidf, typos
 from reelrank.operators.title_index import TitleIndex, add_titles, index_titles, read_title_index
 from reelrank.operators.top_neighbours import best_pair_scores
 from reelrank.plans.inputs import CatalogInputs, with_catalog
@@ -145,6 +145,11 @@ def title_search_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.title_search_indexed(tables.read_title_requests(spark, data_dir), index_titles(CatalogInputs(spark, data_dir).corpus))
 
 
+def title_search_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corpus titles that hold a request's text but for one or two typing errors."""
+    return typos.title_search_typos(tables.read_title_requests(spark, data_dir), CatalogInputs(spark, data_dir).corpus)
+
+
 def write_title_index(spark: SparkSession, data_dir: str, path: str) -> TitleIndex:
     """Stores an index of the corpus titles, which ``resolve_seed`` and the jobs that answer title requests can read."""
     add_titles(CatalogInputs(spark, data_dir).corpus, path)
