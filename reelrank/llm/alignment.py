@@ -10,23 +10,18 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import json
 import math
 import os
-import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from reelrank.llm.token_counts import PRE_TOKEN
+from reelrank.llm.encoders import ByteLevelEncoder, PieceEncoder
 from reelrank.sources.sinks import shared_root
 from reelrank.sources.tables import read_table
 
@@ -36,51 +31,6 @@ SLICE_CHARS = 1 << 20
 MANY_LINKS = 4096
 #: Counts of token pairs that are broadcast at a time.
 BLOCK_PAIRS = 2_000_000
-#: White space too long for the fast encoder's regular expressions.
-LONG_GAP = re.compile(r"\s{10000}")
-
-
-def byte_level_bytes() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: printable Latin-1 as it is, the others from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
-class ByteLevelEncoder:
-    """Byte-pair encoder of a ``tokenizers`` file whose special strings are plain text."""
-
-    def __init__(self, definition: str):
-        rules = json.loads(definition)
-        special = {t["content"] for t in rules["added_tokens"]}
-        known = byte_level_bytes()
-        ids = {bytes(known[c] for c in token): i for token, i in rules["model"]["vocab"].items() if token not in special}
-        self.tokens = [b""] * (max(ids.values()) + 1)
-        for token, i in ids.items():
-            self.tokens[i] = token
-        self.fast = tiktoken.Encoding("file", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ids, special_tokens={})
-        self.thorough = Tokenizer.from_str(definition)
-        self.thorough.encode_special_tokens = True
-
-    def encode(self, text: str) -> list[int]:
-        if LONG_GAP.search(text):
-            return self.thorough.encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
-
-
-class PieceEncoder:
-    """Encoder of a ``sentencepiece`` model, which puts a space before a text by itself."""
-
-    def __init__(self, model: bytes):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = range(self.model.get_piece_size())
-        names = [self.model.id_to_piece(i) for i in pieces]
-        self.tokens = [
-            bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode() for i, name in zip(pieces, names)
-        ]
-
-    def encode(self, text: str) -> list[int]:
-        return self.model.encode(text)
 
 
 def inner_tokens(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:

@@ -11,44 +11,41 @@ from __future__ import annotations
 import functools
 import os
 from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from reelrank.llm.encoders import ByteLevelEncoder, pre_tokens
 from reelrank.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
-#: How byte-level byte-pair encoders cut texts into pre-tokens.
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters of text whose pre-tokens are tallied at a time, and pre-tokens that a task remembers.
-SLICE_CHARS = 1 << 22
-REMEMBERED = 1_000_000
+#: Characters of text whose pre-tokens are tallied at a time, and characters of pre-tokens that a task remembers.
+SLICE_CHARS = 1 << 20
+REMEMBERED_CHARS = 1 << 21
 
 
 class PieceCounter:
-    """Counts the tokens of texts; remembers the pieces of the pre-tokens it has met."""
+    """Counts the tokens of texts; remembers the number of pieces of the pre-tokens it has met."""
 
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, encoder: ByteLevelEncoder):
+        self.encoder = encoder
+        special = encoder.special
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.pieces: dict[str, int] = {}
-
-    def learn(self, pre_tokens: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)
-        self.pieces.update(zip(pre_tokens, map(len, encoded)))
+        self.remembered = 0
 
     def count(self, texts: list[str]) -> list[int]:
         """Token counts of texts that hold no special string."""
-        tallies = [Counter(PRE_TOKEN.findall(t)) for t in texts]
-        distinct = set().union(*tallies) if tallies else set()
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        self.learn([p for p in distinct if p not in self.pieces])
+        tallies = [Counter(pre_tokens(t)) for t in texts]
+        if self.remembered > REMEMBERED_CHARS:
+            self.pieces, self.remembered = {}, 0
         pieces = self.pieces
+        for pre_token in set().union(*tallies).difference(pieces):
+            pieces[pre_token] = len(self.encoder.encode(pre_token))
+            self.remembered += len(pre_token)
         return [sum(pieces[p] * n for p, n in tally.items()) for tally in tallies]
 
     def count_all(self, texts: list[str | None]) -> list[int]:
@@ -75,9 +72,9 @@ class PieceCounter:
 
 
 @functools.lru_cache(maxsize=2)
-def _counter(tokenizer_json: str) -> PieceCounter:
-    """One counter for each Python worker, so that later batches use what it has learned."""
-    return PieceCounter(tokenizer_json)
+def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
+    """One for each Python worker; what is learned from texts is forgotten after each task."""
+    return ByteLevelEncoder(tokenizer_json)
 
 
 def token_count(text: Column, tokenizer_file: str) -> Column:
@@ -89,8 +86,10 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
         definition = file.read()
 
     @F.pandas_udf("long")
-    def of_texts(texts: pd.Series) -> pd.Series:
-        return pd.Series(_counter(definition).count_all(texts.tolist()), dtype="int64")
+    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counter = PieceCounter(_encoder(definition))
+        for texts in batches:
+            yield pd.Series(counter.count_all(texts.tolist()), dtype="int64")
 
     return of_texts(text)
 

@@ -13,21 +13,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from reelrank.llm import alignment
+from reelrank.llm import alignment, encoders
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = [os.path.join(FOLDER, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 BYTE_LEVEL = Tokenizer.from_file(FILES[0])
 BYTE_LEVEL.encode_special_tokens = True
 PIECES = sentencepiece.SentencePieceProcessor(model_file=FILES[1])
-ENCODER = alignment.ByteLevelEncoder(open(FILES[0], encoding="utf-8").read())
+ENCODER = encoders.ByteLevelEncoder(open(FILES[0], encoding="utf-8").read())
 
 
 def plain_groups(text):
     """Lists of the ids in each group, cut where both tokenizers have ended a token."""
     if not text:
         return []
-    letters = alignment.byte_level_bytes()
+    letters = encoders.byte_level_bytes()
     a = [(i, bytes(letters[c] for c in BYTE_LEVEL.id_to_token(i))) for i in BYTE_LEVEL.encode(" " + text, add_special_tokens=False).ids]
     b = []
     for i in PIECES.encode(text):
