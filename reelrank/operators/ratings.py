@@ -63,6 +63,18 @@ def movie_rating_stats(current: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def total_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(movieId, ratings, total)``: what each movie gains when current ratings ``new`` replace or join the ``old`` ones.
+
+    Both hold one row for each user and movie; ``old`` may leave out pairs that stay as they are.
+    """
+    before = old.select("userId", "movieId", F.col("rating").alias("_before"))
+    return new.join(before, ["userId", "movieId"], "left").groupBy("movieId").agg(
+        F.count_if(F.col("_before").isNull()).alias("ratings"),
+        F.sum(F.col("rating") - F.coalesce("_before", F.lit(0.0))).alias("total"),
+    )
+
+
 def ratings_chart_priors(stats: DataFrame, quantile: float = 0.95) -> DataFrame:
     return stats.agg(
         exact_threshold(F.col("rating_count"), quantile).alias("m"),
