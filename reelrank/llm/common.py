@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def small_if_counted(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def release_memory() -> None:
+    """Gives back what Arrow keeps of earlier batches, since Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+
+
 def remainder(doc_id: str | Column, divisor: int) -> Column:
     """``crc32`` of an id's decimal text modulo ``divisor``: a stable way to deal ids into folds."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % divisor

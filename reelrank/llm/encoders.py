@@ -5,7 +5,9 @@ from __future__ import annotations
 import functools
 import json
 import re
+import unicodedata
 
+import numpy as np
 import regex
 import sentencepiece
 import tiktoken
@@ -19,8 +21,24 @@ ASCII_PRE_TOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^
 LONG_GAP = re.compile(r"\s{10000}")
 
 
+@functools.cache
+def _unassigned() -> np.ndarray:
+    """Whether Python knows no character of each code point."""
+    return np.fromiter((unicodedata.category(chr(i)) == "Cn" for i in range(0x110000)), bool, 0x110000)
+
+
+def has_new_characters(text: str) -> bool:
+    """Whether libraries may disagree on what is a letter in the text, since they follow different versions of Unicode."""
+    if text.isascii() or text.isprintable():
+        return False
+    return bool(_unassigned()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")].any())
+
+
 def pre_tokens(text: str) -> list[str]:
-    return (ASCII_PRE_TOKEN if text.isascii() else PRE_TOKEN).findall(text)
+    """Parts of the text that are encoded independently of each other; the whole text where it isn't certain how to cut it."""
+    if text.isascii():
+        return ASCII_PRE_TOKEN.findall(text)
+    return [text] if has_new_characters(text) else PRE_TOKEN.findall(text)
 
 
 def byte_level_bytes() -> dict[str, int]:
@@ -52,7 +70,7 @@ class ByteLevelEncoder:
         return tokenizer
 
     def encode(self, text: str) -> list[int]:
-        if len(text) >= 10_000 and LONG_GAP.search(text):
+        if len(text) >= 10_000 and LONG_GAP.search(text) or has_new_characters(text):
             return self.thorough.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 

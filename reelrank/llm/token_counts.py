@@ -11,18 +11,18 @@ from __future__ import annotations
 import functools
 import os
 from collections import Counter
-from collections.abc import Iterator
 
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.llm.common import release_memory
 from reelrank.llm.encoders import ByteLevelEncoder, pre_tokens
 from reelrank.sources.tables import read_table
 
 CONTEXT_TOKENS = 1024
-#: Characters of text whose pre-tokens are tallied at a time, and characters of pre-tokens that a task remembers.
+#: Characters of text whose pre-tokens are tallied at a time, and characters of pre-tokens to remember.
 SLICE_CHARS = 1 << 20
 REMEMBERED_CHARS = 1 << 21
 
@@ -73,7 +73,7 @@ class PieceCounter:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> ByteLevelEncoder:
-    """One for each Python worker; what is learned from texts is forgotten after each task."""
+    """One for each Python worker; what is learned from texts is forgotten after each batch."""
     return ByteLevelEncoder(tokenizer_json)
 
 
@@ -86,10 +86,10 @@ def token_count(text: Column, tokenizer_file: str) -> Column:
         definition = file.read()
 
     @F.pandas_udf("long")
-    def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = PieceCounter(_encoder(definition))
-        for texts in batches:
-            yield pd.Series(counter.count_all(texts.tolist()), dtype="int64")
+    def of_texts(texts: pd.Series) -> pd.Series:
+        counts = PieceCounter(_encoder(definition)).count_all(texts.tolist())
+        release_memory()
+        return pd.Series(counts, dtype="int64")
 
     return of_texts(text)
 

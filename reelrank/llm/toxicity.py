@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import labelled_sample, remainder
+from reelrank.llm.common import labelled_sample, release_memory, remainder
 from reelrank.sources.sinks import materialize
 from reelrank.sources.tables import read_table
 
@@ -29,18 +29,29 @@ HELD_OUT_FOLDS = 5
 MAX_LABELLED = 20_000
 #: Toxic documents that a term is in at least before it may mark them.
 LEAST_TOXIC = 3
+TEXTS_AT_A_TIME = 200
 
 
 def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text's distinct words, and a hash that near copies of a text usually share."""
-    for batch in batches:
-        found = [WORD.findall((t or "").lower()) for t in batch["text"]]
+    """Each text's distinct words, and a hash that near copies of a text usually share.
+
+    Word lists take many times the memory of their texts, so only some texts are cut up at a time.
+    """
+    for part in _parts(batches):
+        found = [WORD.findall((t or "").lower()) for t in part["text"]]
         yield pd.DataFrame({
-            "label": batch["label"],
+            "label": part["label"],
             "likeness": [min((zlib.crc32(" ".join(s).encode()) for s in zip(w, w[1:], w[2:])), default=0) if len(w) > 2
                          else zlib.crc32(" ".join(w).encode()) for w in found],
             "words": [list(set(w)) for w in found],
         })
+    release_memory()
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_A_TIME):
+            yield batch.iloc[start : start + TEXTS_AT_A_TIME]
 
 
 def _terms(word: Column) -> Column:
@@ -266,8 +277,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     finder = VoteFinder(voters)
 
     def votes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "votes": [sorted(finder.of_words(w)) for w in batch["words"]]})
+        for part in _parts(batches):
+            yield pd.DataFrame({"label": part["label"], "votes": [sorted(finder.of_words(w)) for w in part["words"]]})
+        release_memory()
 
     cast = words.select("label", "words").mapInPandas(votes_of, "label int, votes array<int>").toPandas()
     spoken = [np.asarray(said, np.int64) for said in cast["votes"]]

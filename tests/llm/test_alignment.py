@@ -82,7 +82,7 @@ def test_repeated_and_missing_ids(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["<|endoftext|>", "'s", "  ", "\n", "\xa0", "é", "日", "²", " the", "!?", "\U0001f642", "a"]) | st.text(max_size=4), max_size=20).map("".join))
+@given(st.lists(st.sampled_from(["<|endoftext|>", "'s", "  ", "\n", "\xa0", "é", "日", "²", " the", "!?", "\U0001f642", "a", "\U000323b0"]) | st.text(max_size=4), max_size=20).map("".join))
 def test_fast_encoder_equals_the_tokenizer_library(text):
     assert ENCODER.encode(text) == BYTE_LEVEL.encode(text, add_special_tokens=False).ids
 

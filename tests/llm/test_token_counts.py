@@ -14,7 +14,7 @@ from reelrank.llm.encoders import ByteLevelEncoder
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TOKENIZER = Tokenizer.from_file(FILE)
 COUNTER = token_counts.PieceCounter(ByteLevelEncoder(open(FILE, encoding="utf-8").read()))
-PARTS = st.sampled_from(["<|endoftext|>", "'s", "'ll", "  ", "\n", " \t", "\x1c", "\x85", "\xa0", "\u3000", "é", "日本", "²", "٣", " the", "!?", "_", "🙂", "a"])
+PARTS = st.sampled_from(["<|endoftext|>", "'s", "'ll", "  ", "\n", " \t", "\x1c", "\x85", "\xa0", "\u3000", "é", "日本", "²", "٣", " the", "!?", "_", "🙂", "a", "\U000323b0"])
 
 
 @settings(max_examples=300, deadline=None)
