@@ -3,14 +3,13 @@
 Each page picks the container that holds its article and votes for the path of
 tags and classes that leads there.  Numbers in classes don't count, so that
 pages of one template vote alike.  The votes are summed for every host, and the
-text is taken from the winning path.  Unless that is an ``article`` or ``main``
-element, titles and leads may stand beside it, so what shares a container with it
-inside the body is taken too.
+text is taken from the winning path.  Titles and leads that stand beside it are taken too.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -45,26 +44,67 @@ AROUND = frozenset(
     "pagination popup promo promotion recommended related search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that say nothing about the content when they stand beside one of ``AROUND``, as in ``related-posts``.
+FILLERS = frozenset(
+    "area articles bar block body bottom box button buttons container content form icons inner items left links list media outer "
+    "panel posts right section slot stories this thread top unit widgets wrap wrapper".split()
+)
+#: Words of ``AROUND`` that an article may write about.  Ids are often made from headings, so there they mark nothing.
+SUBJECTS = frozenset(
+    "advertising banner consent cookie cookies login menu navigation notice notices promotion search share sharing social sponsor".split()
+)
 NO_MARK = frozenset("has with no without".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: A tag that the page's end cuts off.
 CUT_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 #: Share of a page's text that an ``article`` or ``main`` element holds at least if it is the page's article.
 MOST = 0.9
 
 
-def _marks(tag: str, attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(a) or "" for a in ("class", "id", "role")).lower().split()
-    parts = [re.split(r"[-_]+", n) for n in names]
-    return {w for p in parts if p[0] not in NO_MARK for w in p}
+def _names(attributes: dict[str, str | None], *kinds: str) -> list[list[str]]:
+    """The words of each name that these attributes give."""
+    names = " ".join(attributes.get(k) or "" for k in kinds).lower().split()
+    return [[w for w in re.split(r"[-_\d]+", n) if w] for n in names]
+
+
+def _is_named(names: list[list[str]], words: frozenset[str]) -> bool:
+    """Whether a whole name consists of these words and fillers."""
+    return any(not words.isdisjoint(n) and all(w in words or w in FILLERS for w in n) for n in names)
+
+
+def is_around(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
+    """Whether an element's names say that it doesn't belong to the article.
+
+    Headings always belong to it.  Inside an article, and for paragraphs, a whole name must say so; elsewhere one word does.
+    """
+    if tag in ("html", "body", "main", *HEADINGS):
+        return False
+    names = _names(attributes, "class", "id", "role")
+    if tag == "article":
+        return any("comment" in n for n in names)
+    if in_article or tag == "p":
+        return _is_named(_names(attributes, "class", "role"), AROUND) or _is_named(_names(attributes, "id"), AROUND - SUBJECTS)
+    words = {w for n in names if n and n[0] not in NO_MARK for w in n}
+    return tag == "header" or not words.isdisjoint(AROUND | {"header", "masthead"})
 
 
 class PageReader(HTMLParser):
-    """Collects a page's text blocks, each with the path of the containers around it."""
+    """Collects a page's text blocks, each with its container, and the tree of containers.
+
+    Containers with the same path of tags and classes are one.  Number 0 is the whole page, and each one's
+    parent has a smaller number.  The time grows with the page's length, however deep its tags are nested.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
-        self.blocks: list[tuple[str, str]] = []
+        #: Each open element's tag, the container around it, and whether its text is left out.
+        self.open: list[tuple[str, int, bool]] = []
+        self.depths: dict[str, list[int]] = {}
+        self.labels, self.parents = [""], [0]
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.container = 0
+        #: Container, level of the heading (0 if none) and text.
+        self.blocks: list[tuple[int, int, str]] = []
         self.words: list[str] = []
         self.dropped = 0
 
@@ -72,19 +112,36 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.words).split())
         self.words.clear()
         if text:
-            self.blocks.append((">".join(label for _, label, _ in self.open if label), text))
+            level = next((k for k, tag in enumerate(HEADINGS, 1) if self.depths.get(tag)), 0)
+            self.blocks.append((self.container, level, text))
+
+    def deepest(self, tags: Iterable[str]) -> int:
+        """Depth of the innermost open element with one of these tags, or -1."""
+        found = -1
+        for tag in tags:
+            depths = self.depths.get(tag)
+            if depths and depths[-1] > found:
+                found = depths[-1]
+        return found
 
     def leave(self, depth: int) -> None:
-        self.dropped -= sum(dropped for *_, dropped in self.open[depth:])
-        del self.open[depth:]
+        while len(self.open) > depth:
+            tag, self.container, dropped = self.open.pop()
+            self.depths[tag].pop()
+            self.dropped -= dropped
 
     def end_open(self, tags: set[str], limit: set[str]) -> None:
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] in tags:
-                return self.leave(depth)
-            if self.open[depth][0] in limit:
-                return None
-        return None
+        depth = self.deepest(tags)
+        if depth >= 0 and depth > self.deepest(limit):
+            self.leave(depth)
+
+    def enter(self, label: str) -> None:
+        place = (self.container, label)
+        if place not in self.numbers:
+            self.numbers[place] = len(self.labels)
+            self.labels.append(label)
+            self.parents.append(self.container)
+        self.container = self.numbers[place]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -99,18 +156,15 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         attributes = dict(attrs)
-        in_article = any(t in ("article", "main") for t, *_ in self.open)
-        marks = _marks(tag, attributes) if tag not in ("html", "body", "main", "article") else set()
-        if tag == "article" and "comment" in _marks(tag, attributes):
-            marks = {"comment"}
-        drop = tag in NOT_TEXT or bool(marks & AROUND) or "hidden" in attributes
-        drop = drop or not in_article and (tag == "header" or bool(marks & {"header", "masthead"}))
-        label = ""
-        if tag in CONTAINERS:
-            classes = sorted({re.sub(r"\d+", "0", c) for c in (attributes.get("class") or "").split()})
-            label = ".".join([tag, *classes])
-        self.open.append((tag, label, drop))
+        drop = tag in NOT_TEXT or "hidden" in attributes
+        if not drop and (attributes or tag == "header"):
+            drop = is_around(tag, attributes, self.deepest(("article", "main")) >= 0)
+        self.depths.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, self.container, drop))
         self.dropped += drop
+        if tag in CONTAINERS:
+            classes = sorted({re.sub(r"\d+", "0", c).replace(">", "") for c in (attributes.get("class") or "").split()})
+            self.enter(".".join([tag, *classes]))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -118,76 +172,110 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                return self.leave(depth)
-            if self.open[depth][0] in CONTAINERS and tag not in BLOCKS:
-                return None
-        return None
+        depth = self.deepest((tag,))
+        if depth >= 0 and (tag in BLOCKS or depth >= self.deepest(CONTAINERS)):
+            self.leave(depth)
 
     def handle_data(self, data: str) -> None:
         if not self.dropped:
             self.words.append(data)
 
+    def kind(self, container: int) -> int:
+        return {"article": 2, "main": 1}.get(self.labels[container].partition(".")[0], 0)
+
+    def way_to(self, container: int) -> list[int]:
+        """The containers from the outermost one to this one, without the whole page."""
+        way = []
+        while container:
+            way.append(container)
+            container = self.parents[container]
+        return way[::-1]
+
+    def find(self, path: str) -> int | None:
+        """The container at a path, if the page has it."""
+        container: int | None = 0
+        for label in path.split(">") if path else ():
+            container = self.numbers.get((container, label))
+            if container is None:
+                return None
+        return container
 
-def read_blocks(html: str | None) -> list[tuple[str, str]]:
-    """``(path, text)`` of each block of article-like text, in page order."""
-    reader = PageReader()
-    reader.feed(CUT_TAG.sub("", html or ""))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
-
-
-def _inside(path: str, container: str) -> bool:
-    """Whether a path leads into a container; the empty one is the whole page."""
-    return not container or path == container or path.startswith(container + ">")
+    def inside(self, container: int) -> list[bool]:
+        """For each container, whether it is this one or lies in it."""
+        held = [c == container for c in range(len(self.labels))]
+        for c in range(container + 1, len(held)):
+            held[c] = held[self.parents[c]]
+        return held
 
 
-def _kind(container: str) -> int:
-    return {"article": 2, "main": 1}.get(container.rpartition(">")[2].partition(".")[0], 0)
+def read_page(html: str | None) -> PageReader:
+    """The blocks of article-like text, in page order, and their containers."""
+    page = PageReader()
+    page.feed(CUT_TAG.sub("", html or ""))
+    page.close()
+    page.end_block()
+    return page
 
 
-def _text_of(blocks: list[tuple[str, str]], container: str) -> list[str]:
-    """Texts inside a container, or none if the page lacks it.
+def _text_of(page: PageReader, container: int | None) -> list[str]:
+    """Texts of the article in a container, or none if the page lacks it.
 
-    Around a container that is neither ``article`` nor ``main``, text that shares another one with it inside the
-    body, or stands in the body itself, belongs to it.
+    Before an ``article`` or ``main`` element, its title and what follows that belong to it, if they stand in a ``main`` element
+    around it; without a title there, also if they stand in any container around it.  Around
+    other containers, text that shares another one with it inside the body, or stands in the body itself, belongs to it.
     """
-    inside = [t for p, t in blocks if _inside(p, container)]
-    if not inside or _kind(container):
-        return inside
-    parts = container.split(">")
-    depth = next((i for i, part in enumerate(parts) if part.partition(".")[0] not in ("html", "body")), len(parts) - 1)
-    outermost = ">".join(parts[: depth + 1])
-    return [t for p, t in blocks if _inside(p, outermost) or not p or _inside(container, p)]
-
-
-def article_path(blocks: list[tuple[str, str]]) -> tuple[str, int]:
-    """Path of the container that holds the article, and the characters in it.
+    if container is None:
+        return []
+    held = page.inside(container)
+    places = [i for i, (c, *_) in enumerate(page.blocks) if held[c]]
+    if not places:
+        return []
+    way = page.way_to(container)
+    if not page.kind(container):
+        outermost = next((c for c in way if page.labels[c].partition(".")[0] not in ("html", "body")), container)
+        held, around = page.inside(outermost), {0, *way}
+        return [t for c, _, t in page.blocks if held[c] or c in around]
+    near = page.inside(next(c for c in way if page.kind(c)))
+    before = page.blocks[: places[0]]
+    lead = [b for b in before if near[b[0]]]
+    if all(level != 1 for _, level, _ in [*lead, *(page.blocks[i] for i in places)]):
+        around = {0, *way}
+        lead = [b for b in before if near[b[0]] or b[0] in around]
+    title = next((i for i, (_, level, _) in enumerate(lead) if level), len(lead))
+    return [t for *_, t in lead[title:]] + [page.blocks[i][2] for i in places]
+
+
+def article_container(page: PageReader) -> tuple[int, int]:
+    """The container that holds the article, and the characters in it.
 
     An ``article`` with most of the page's text goes before such a ``main``, and that before any
-    other container, which must hold all of the text; then the innermost wins.  The empty path
+    other container, which must hold all of the text; then the innermost wins.  Number 0
     is the whole page.
     """
-    sizes: dict[str, int] = {}
-    total = 0
-    for path, text in blocks:
-        total += len(text)
-        parts = path.split(">")
-        for depth in range(1, len(parts) + 1) if path else ():
-            container = ">".join(parts[:depth])
-            sizes[container] = sizes.get(container, 0) + len(text)
-    sizes[""] = total
-    held = [c for c, size in sizes.items() if size >= (MOST * total if _kind(c) else total)]
-    best = max(held, key=lambda c: (_kind(c), c.count(">"), c))
+    sizes = [0] * len(page.labels)
+    for container, _, text in page.blocks:
+        sizes[container] += len(text)
+    for container in range(len(sizes) - 1, 0, -1):
+        sizes[page.parents[container]] += sizes[container]
+    total = sizes[0]
+    if not total:
+        return 0, 0
+    held = [c for c, size in enumerate(sizes) if size >= (MOST * total if page.kind(c) else total)]
+    # Those that hold most of the text lie in one another, so the greatest number is the innermost.
+    best = max(held, key=lambda c: (page.kind(c), c))
     return best, sizes[best]
 
 
+def article_path(page: PageReader) -> tuple[str, int]:
+    """Path of the container that holds the article, and the characters in it; the empty path is the whole page."""
+    container, size = article_container(page)
+    return ">".join(page.labels[c] for c in page.way_to(container)), size
+
+
 def _votes(html: Column) -> Column:
     @F.pandas_udf("path string, chars long")
     def of_pages(pages: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([article_path(read_blocks(h)) for h in pages], columns=["path", "chars"])
+        return pd.DataFrame([article_path(read_page(h)) for h in pages], columns=["path", "chars"])
 
     return of_pages(html)
 
@@ -196,10 +284,10 @@ def _text_at(html: Column, path: Column) -> Column:
     @F.pandas_udf("string")
     def of_pages(pages: pd.Series, paths: pd.Series) -> pd.Series:
         texts = []
-        for page, winner in zip(pages, paths):
-            blocks = read_blocks(page)
-            chosen = _text_of(blocks, winner) if winner else []
-            texts.append("\n\n".join(chosen or _text_of(blocks, article_path(blocks)[0])))
+        for html, winner in zip(pages, paths):
+            page = read_page(html)
+            chosen = _text_of(page, page.find(winner)) if winner else []
+            texts.append("\n\n".join(chosen or _text_of(page, article_container(page)[0])))
         return pd.Series(texts, dtype=object)
 
     return of_pages(html, path)

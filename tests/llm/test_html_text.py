@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from reelrank.llm import html_text
 
 AROUND = (
@@ -49,6 +51,41 @@ def test_title_beside_the_body_container(spark):
     assert [found[i] for i in (0, 1, 5, 6)] == [whole] * 4
 
 
+def test_names_inside_an_article(spark):
+    """Names that headings or subjects gave stay; those of comments, adverts and links to other pages go."""
+    kept = (
+        '<h2 id="related-work">A</h2><h2 id="search">B</h2><section id="social-impact"><p>C</section><p class="notice-period">D</p>'
+        '<section id="search"><h3>E</h3></section><div class="has-sidebar">F</div>'
+    )
+    gone = (
+        '<div class="related-posts">x</div><div class="ad ad-1">x</div><section id="comments"><p>x</section><div class="share-buttons">x</div>'
+        '<article class="comment">x</article><div role="navigation">x</div>'
+    )
+    found = texts(spark, [(None, page(f"<article>{kept}{gone}</article>")), (None, page(f'<div class="post">{kept.replace("section", "div")}</div>'))])
+    assert found[0] == "A\n\nB\n\nC\n\nD\n\nE\n\nF"
+    assert found[1].startswith("A\n\nB\n\n")
+
+
+def test_title_beside_an_article(spark):
+    article = f"<article><p>{LONG * 3}</p></article>"
+    titled = [
+        f"<main>Skip<h1>Title</h1><p>Lead.</p>{article}</main>", f"<main><div><h1>Title</h1></div><p>Lead.</p>{article}</main>",
+        f"<h1>Title</h1><p>Lead.</p>{article}", f"<h1>Title</h1><p>Lead.</p><main>{article}</main>",
+    ]
+    own = page(f"<h1>Name of the site</h1><article><h1>Title</h1><p>{LONG * 3}</p></article>")
+    found = texts(spark, [*[(None, page(t)) for t in titled], (None, own)])
+    assert found == ["Title\n\nLead.\n\n" + (LONG * 3).strip()] * 4 + ["Title\n\n" + (LONG * 3).strip()]
+
+
+def test_time_grows_with_the_length_of_a_page():
+    """Half a megabyte of tags that never end; comparing each with all open ones would take minutes."""
+    for piece in ("<font>x ", "<div>x ", "<div class=a><p>x<b>", "<li><table>x"):
+        started = time.process_time()
+        read = html_text.read_page(piece * (500_000 // len(piece)))
+        assert len(html_text._text_of(read, read.find(html_text.article_path(read)[0]))) == len(read.blocks) > 0
+        assert time.process_time() - started < 15
+
+
 def test_odd_pages(spark):
     found = texts(spark, [
         (None, None), ("http://a.org", ""), ("http://a.org", "just text &lt;b&gt;"), (None, "<p>a<p>b</div></p>c"),
