@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.text import WORD_PATTERN, english_stop_words, unigrams_and_bigrams
 from reelrank.operators import similarity as sim
 from reelrank.operators import tfidf, typos
+from reelrank.operators.opinions import opinions_by_rank
+from reelrank.operators.ratings import current_ratings
 from reelrank.operators.title_index import TitleIndex, add_titles, index_titles, read_title_index
 from reelrank.operators.top_neighbours import best_pair_scores
 from reelrank.plans.inputs import CatalogInputs, with_catalog
@@ -238,11 +240,17 @@ def credit_features(catalog: DataFrame, corpus: DataFrame, credits: DataFrame, k
     return features.join(frequency, "term").select("row_id", "term", (1 / F.sqrt(size)).alias("weight"), "df")
 
 
-def recommend_by_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answers every title request with ten well-rated titles that share genres, people and keywords with the seed."""
+def _by_credits(spark: SparkSession, data_dir: str) -> CorpusInputs:
+    """Inputs whose postings are genres, people and keywords instead of weighted terms."""
     inp = CorpusInputs(spark, data_dir)
     credits, keywords = (tables.read_table(spark, data_dir, t) for t in ("credits", "keywords"))
     inp.postings = sinks.materialize(credit_features(inp.catalog, inp.corpus_table, credits, keywords))
+    return inp
+
+
+def recommend_by_credits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answers every title request with ten well-rated titles that share genres, people and keywords with the seed."""
+    inp = _by_credits(spark, data_dir)
     answers = inp.answers().repartition("request_id").sortWithinPartitions("request_id", "rank")
     return sinks.write_parquet(answers, sinks.output_dir(spark, "recommend_by_credits", out_dir))
 
@@ -303,6 +311,31 @@ def similar_for_every_item_top_terms(
     return _write_for_every_item(inp, best_pair_scores(inp.postings, k=31), f"{path}/recommendations")
 
 
+def credits_for_every_item(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten recommendations for every corpus row as seed, by shared genres, people and keywords, written keyed by seed."""
+    inp = _by_credits(spark, data_dir)
+    return _write_for_every_item(inp, best_pair_scores(inp.postings, k=31), sinks.output_dir(spark, "credits_for_every_item", out_dir))
+
+
+def compare_similar_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tells which similar titles please users more: those by description or those by credits.
+
+    For each method and rank it looks at users who like the seed and have rated the recommended title.  A ``lift``
+    above 1 says that they like it more often than what else they have rated.
+    """
+    path = sinks.output_dir(spark, "compare_similar_titles", out_dir)
+    methods = {
+        "description": similar_for_every_item_top_terms(spark, data_dir, f"{path}/description"),
+        "credits": credits_for_every_item(spark, data_dir, f"{path}/credits"),
+    }
+    found = [recs.select(F.lit(method).alias("method"), "rank", "seed_row_id", "row_id") for method, recs in methods.items()]
+    inp = CorpusInputs(spark, data_dir)
+    ids = inp.corpus_table.select("row_id", "id")
+    seeds = ids.select(F.col("row_id").alias("seed_row_id"), F.col("id").alias("seed_id"))
+    recommended = found[0].unionByName(found[1]).join(ids, "row_id").join(seeds, "seed_row_id")
+    return opinions_by_rank(recommended, inp.links, current_ratings(tables.read_ratings(spark, data_dir)))
+
+
 def approx_cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 30 positive neighbours per request, looked for on the seed's heaviest terms."""
     inp = CorpusInputs(spark, data_dir)
