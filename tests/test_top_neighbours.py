@@ -53,3 +53,10 @@ def test_rows_joined_grow_slower_than_the_square(spark, data_root):
         common = terms_to_meet(index, kth.select("seed_row_id", F.col("score").alias("least")), 0.5).where("NOT skipped")
         joined.append(rare.select("df").unionByName(common.select("df")).agg(F.sum("df")).first()[0])
     assert joined[1] < 8 * joined[0]
+
+
+def test_only_the_nearest_rows_are_given(spark):
+    """Made-up texts that all share one word: each row meets all others, but few may leave a task."""
+    texts = spark.range(300).selectExpr("id AS row_id", "concat('harbor word', id % 100) AS description")
+    found = best_pair_scores(tfidf.corpus_postings(texts), 4)
+    assert 300 * 4 <= found.count() < 300 * 8
