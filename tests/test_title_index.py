@@ -66,3 +66,12 @@ def test_matching_texts_hold_the_required_literals(pattern, texts):
 def test_few_patterns_are_tested_on_every_title(sf001, spark):
     patterns = [r["pattern"] for r in CorpusInputs(spark, sf001).title_requests.where("pattern IS NOT NULL").distinct().collect()]
     assert sum(required_literals(p) is None for p in patterns) < len(patterns) / 5
+
+
+def test_search_tests_only_titles_with_the_letters_of_a_pattern(spark):
+    corpus = spark.createDataFrame(list(enumerate(TITLES)), "row_id long, title string")
+    requests = spark.createDataFrame(list(enumerate(PATTERNS)), "request_id long, pattern string")
+    found = sim.title_search(requests, corpus)
+    every = sim.classified_requests(requests).where("valid").join(corpus, F.expr("regexp_like(title, regex)"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, every.select("request_id", "row_id").collect()))
+    assert "triple" in found._jdf.queryExecution().optimizedPlan().toString()
