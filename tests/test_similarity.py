@@ -216,3 +216,10 @@ def test_credit_features_match_plain_counts(spark):
     }
     pairs = {(r["row_a"], r["row_b"]): r["score"] for r in sim.all_pair_scores(features).collect()}
     assert pairs[(0, 1)] == pytest.approx(2 / math.sqrt(4 * 3))
+
+
+def test_vocabulary_is_not_broadcast(spark):
+    counts = spark.sql("SELECT * FROM VALUES (0L, 'a', 1L), (1L, 'a', 2L), (1L, 'b', 1L) AS counts(row_id, term, count)")
+    postings = tfidf.tfidf_vectors(counts, tfidf.term_idf(counts, F.lit(2)))
+    assert postings.count() == 3
+    assert "BroadcastHashJoin" not in postings._jdf.queryExecution().executedPlan().toString()
