@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 import pytest
 
+from reelrank.operators import opinions
 from reelrank.operators.opinions import opinions_by_rank
 from reelrank.operators.ratings import current_ratings
 from reelrank.plans import similar
@@ -71,3 +73,22 @@ def test_both_methods_over_all_titles(spark, sf001, out_dir):
     seeds = {r["request_id"]: r["seed_row_id"] for r in similar.resolve_seed(spark, sf001).collect()}
     best = {(r["seed_row_id"], r["rank"]): r["row_id"] for r in by_credits}
     assert answers and all(best[seeds[r["request_id"]], r["rank"]] == r["row_id"] for r in answers)
+
+
+def test_likes_are_not_joined_to_all_recommendations(spark, monkeypatch):
+    """That would shuffle 30 rows for each like here.  Small limits make several tasks share the ratings and the pairs."""
+    monkeypatch.setattr(opinions, "RATINGS_AT_ONCE", 500)
+    monkeypatch.setattr(opinions, "PAIRS_AT_ONCE", 400)
+    monkeypatch.setattr(opinions, "LOOKUPS", 70)
+    draw = random.Random(4)
+    ratings = [(user, movie, float(draw.randint(1, 5))) for user in range(300) for movie in draw.sample(range(40), 20)]
+    recommended = [("ab"[k % 2], k // 2 % 15, seed, (seed + k + 1) % 40) for seed in range(40) for k in range(30)]
+    current = spark.createDataFrame(ratings, "userId long, movieId long, rating double")
+    links = spark.createDataFrame([(m, m) for m in range(40)], "movieId long, tmdbId long")
+    table = spark.createDataFrame(recommended, "method string, rank int, seed_id long, id long")
+    result = opinions.opinions_by_rank(table, links, current)
+    found = {(r.method, r.rank): (r.opinions, r.liked, pytest.approx(r.expected)) for r in result.collect()}
+    assert found == counted(recommended, {m: [m] for m in range(40)}, ratings) and len(found) == 30
+    assert "Join" not in opinions.opinions_on_pairs(
+        spark.createDataFrame([(0, 1, 2, 1)], "place long, seed_movie long, movieId long, times long"), current
+    )._jdf.queryExecution().optimizedPlan().toString()
